@@ -60,9 +60,10 @@ def keyed_uniform(seed: int, *keys: Column | str) -> Column:
     return h.bitwiseAND(mask).cast("double") / F.lit(float(1 << _UNIT_BITS))
 
 
-def grid_index_below(x: Column, steps: int = 100) -> Column:
-    """Number of grid points ``i / steps`` (i = 0 .. steps - 1) strictly below ``x``.
+def grid_index_below(x: Column, steps: int = 100, inclusive: bool = False) -> Column:
+    """Number of grid points ``i / steps`` (i = 0 .. steps - 1) below ``x``.
 
+    Points equal to ``x`` count only when ``inclusive`` is true.
     Grid points are compared as the doubles ``i / steps``, so the answer matches a
     brute-force comparison against every point; the ``ceil`` estimate is
     corrected by one in either direction where rounding of ``x * steps`` could
@@ -70,8 +71,12 @@ def grid_index_below(x: Column, steps: int = 100) -> Column:
     """
     n = F.lit(steps)
     est = F.least(F.greatest(F.ceil(x * steps).cast("int"), F.lit(0)), n)
-    down = (est > 0) & ((est - 1).cast("double") / float(steps) >= x)
-    up = (est < n) & (est.cast("double") / float(steps) < x)
+
+    def below(point: Column) -> Column:
+        return point <= x if inclusive else point < x
+
+    down = (est > 0) & ~below((est - 1).cast("double") / float(steps))
+    up = (est < n) & below(est.cast("double") / float(steps))
     return (
         F.when(x.isNull(), F.lit(None).cast("int"))
         .when(down, est - 1)
