@@ -340,6 +340,13 @@ def tier_profit_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit_budget(rev, value)
 
 
+def tier_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier x subscriber-segment mix, with labels from the subscriber clustering."""
+    from funnelscope.plans.segmentation import seg_kmeans_subscribers
+
+    return segment_mix(_merged(spark, data_dir), seg_kmeans_subscribers(spark, data_dir))
+
+
 def economics_table(
     counts: DataFrame,
     marginal: DataFrame,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,3 +48,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder under the shared folder for one call's intermediate tables.
+
+    Queries that reuse an intermediate table (features read by several model
+    fits) write it here once, which also cuts the lineage; a unique folder per
+    call keeps concurrent or repeated calls from overwriting each other.
+    """
+    return f"{job_dir(spark, job)}/run-{uuid.uuid4().hex}"
