@@ -281,25 +281,33 @@ def box_stats(subscribers: DataFrame, columns=BOX_COLUMNS) -> DataFrame:
     )
 
 
+# (rule name, column, operator, cut-off, drop NULLs); otherwise a NULL counts as false.
 DEFAULT_RULES = (
-    ("age < 100", F.col("age") < 100, True),
-    ("monthly_price > 4", F.col("monthly_price") > 4, False),
-    ("discount_price > 4", F.col("discount_price") > 4, False),
-    ("join_fee > 0", F.col("join_fee") > 0, False),
+    ("age < 100", "age", "<", 100.0, True),
+    ("monthly_price > 4", "monthly_price", ">", 4.0, False),
+    ("discount_price > 4", "discount_price", ">", 4.0, False),
+    ("join_fee > 0", "join_fee", ">", 0.0, False),
 )
+_OPS = {
+    "<": lambda c, v: c < v,
+    "<=": lambda c, v: c <= v,
+    ">": lambda c, v: c > v,
+    ">=": lambda c, v: c >= v,
+}
 
 
 def threshold_share(subscribers: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
-    """Counts on each side of each rule; ``drop_nulls`` rules skip NULLs, others count them false."""
+    """Counts on each side of each strict cut-off rule, with the share on the true side."""
     aggs = []
-    for k, (_, cond, drop_nulls) in enumerate(rules):
+    for k, (_, column, op, cut, drop_nulls) in enumerate(rules):
+        cond = _OPS[op](F.col(column), F.lit(cut))
         aggs.append(F.count_if(cond).alias(f"t{k}"))
         false_side = (~cond) if drop_nulls else ~F.coalesce(cond, F.lit(False))
         aggs.append(F.count_if(false_side).alias(f"f{k}"))
     wide = subscribers.agg(*aggs)
     structs = [
-        F.struct(F.lit(name).alias("rule"), F.col(f"t{k}").alias("n_true"), F.col(f"f{k}").alias("n_false"))
-        for k, (name, _, _) in enumerate(rules)
+        F.struct(F.lit(r[0]).alias("rule"), F.col(f"t{k}").alias("n_true"), F.col(f"f{k}").alias("n_false"))
+        for k, r in enumerate(rules)
     ]
     return wide.select(F.explode(F.array(*structs)).alias("p")).select(
         "p.rule", "p.n_true", "p.n_false",
