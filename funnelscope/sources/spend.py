@@ -64,3 +64,25 @@ def spend_levels(spend_raw: DataFrame) -> DataFrame:
     """``tier, channel, spend`` for a single spend table, bad rows dropped."""
     rows, _ = parse_spend(spend_raw, "spend")
     return rows.drop("source")
+
+
+def spend_parse(spark, data_dir: str, output_dir: str | None = None):
+    """Parse both spend tables into ``source, tier, channel, spend`` rows.
+
+    Rows whose text does not parse are written to ``<output_dir>/rejects``
+    (default: under the shared folder) and logged; the parsed rows are returned.
+    """
+    import logging
+
+    from funnelscope.session import job_dir
+    from funnelscope.sources.sinks import write_table
+    from funnelscope.sources.tables import read_table
+
+    tables = {name: read_table(spark, data_dir, name) for name in ("journey_spend", "tier_spend")}
+    rows, rejects = parse_spend_tables(tables)
+    out = output_dir or job_dir(spark, "spend_parse")
+    write_table(rejects, f"{out}/rejects")
+    bad = spark.read.parquet(f"{out}/rejects").count()
+    if bad:
+        logging.getLogger(__name__).warning("%d spend rows did not parse; see %s/rejects", bad, out)
+    return rows
