@@ -181,7 +181,12 @@ def model_comparison(scored_features: DataFrame, bins: int = 10) -> DataFrame:
 # --------------------------------------------------------------------------- offers
 
 def draws(scored: DataFrame, seed: int = DRAW_SEED) -> DataFrame:
-    """One U[0, 1) draw per subscriber, fixed by subid and seed, shared by every case."""
+    """One U[0, 1) draw per subscriber, fixed by subid and seed, shared by every case.
+
+    A ``draw`` column already present (for example from a saved run) is kept.
+    """
+    if "draw" in scored.columns:
+        return scored
     return scored.withColumn("draw", keyed_uniform(seed, "subid"))
 
 
