@@ -41,16 +41,23 @@ SMALL_ROWS = 100_000
 
 # --------------------------------------------------------------------------- paths
 
-def journey_paths(journeys: DataFrame) -> DataFrame:
+def _path(journeys: DataFrame) -> Column:
+    labels = [clean_label(c) for c in touch_columns(journeys.columns)]
+    return F.array_compact(F.array(*labels)) if labels else F.array().cast("array<string>")
+
+
+def journey_paths(journeys: DataFrame, converted_only: bool = False) -> DataFrame:
     """One row per distinct journey: ``journey_id, converted, tier, path, n_touches``.
 
     Touch columns are found by name and ordered by their number; labels are
     trimmed and lower-cased, and null, empty or blank labels are skipped so
     gaps close up.  Repeated journey rows are copies and count once.
+    ``converted_only`` filters before the de-duplicating shuffle (safe because
+    repeats are whole-row copies), so credit queries shuffle converted journeys only.
     """
-    touches = touch_columns(journeys.columns)
-    labels = [clean_label(c) for c in touches]
-    path = F.array_compact(F.array(*labels)) if labels else F.array().cast("array<string>")
+    path = _path(journeys)
+    if converted_only:
+        journeys = journeys.where(F.col("convert_TF"))
     return (
         journeys.select(
             "journey_id",
@@ -99,8 +106,13 @@ def channel_vocabulary(paths: DataFrame) -> DataFrame:
 
 
 def channels(paths: DataFrame, direct_label: str = DIRECT) -> DataFrame:
-    """Every label seen in any journey, plus the direct label."""
-    seen = paths.select(F.explode("path").alias("channel"))
+    """Every label seen in any journey, plus the direct label.
+
+    ``paths`` may be the path table or the raw journeys: the label set needs no
+    de-duplication, so from raw journeys it is one scan and a partial aggregate.
+    """
+    col = F.col("path") if "path" in paths.columns else _path(paths)
+    seen = paths.select(F.explode(col).alias("channel"))
     direct = paths.sparkSession.createDataFrame([(direct_label,)], "channel string")
     return seen.unionByName(direct).distinct()
 
@@ -191,13 +203,18 @@ def channel_credit(
     first_weight: float = FIRST_WEIGHT,
     last_weight: float = LAST_WEIGHT,
     direct_label: str = DIRECT,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
-    """Conversions credited per model and channel over the full model x channel grid."""
+    """Conversions credited per model and channel over the full model x channel grid.
+
+    The channel axis is every label in ``labels`` (raw journeys or a path table;
+    default ``paths``) plus the direct label.
+    """
     rows = credit_rows(paths, first_weight, last_weight, direct_label)
     sums = rows.groupBy("channel").agg(*[F.sum(m).alias(m) for m in MODELS])
     long = _unpivot_models(sums, ["channel"], "conversions")
     grid = bounded_broadcast(_model_frame(paths.sparkSession), SMALL_ROWS).crossJoin(
-        channels(paths, direct_label)
+        channels(paths if labels is None else labels, direct_label)
     )
     return grid.join(long, ["model", "channel"], "left").select(
         "model", "channel", F.coalesce("conversions", F.lit(0.0)).alias("conversions")
@@ -265,6 +282,7 @@ def tier_credit(
     first_weight: float = FIRST_WEIGHT,
     last_weight: float = LAST_WEIGHT,
     direct_label: str = DIRECT,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Credited conversions per model, spend tier and channel on a zero-filled grid.
 
@@ -279,7 +297,7 @@ def tier_credit(
     grid = (
         bounded_broadcast(_model_frame(paths.sparkSession), SMALL_ROWS)
         .crossJoin(bounded_broadcast(tiers, SMALL_ROWS))
-        .crossJoin(channels(paths, direct_label))
+        .crossJoin(channels(paths if labels is None else labels, direct_label))
     )
     return grid.join(long, ["model", "tier", "channel"], "left").select(
         "model", "tier", "channel", F.coalesce("conversions", F.lit(0.0)).alias("conversions")
@@ -411,6 +429,14 @@ def _paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return journey_paths(read_table(spark, data_dir, "journeys"))
 
 
+def _converted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journey_paths(read_table(spark, data_dir, "journeys"), converted_only=True)
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "journeys")
+
+
 def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _ = parse_spend(read_table(spark, data_dir, "journey_spend"), "journey_spend")
     return rows.drop("source")
@@ -425,31 +451,31 @@ def attr_key_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attr_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_credit(_paths(spark, data_dir), "last_touch_point")
+    return model_credit(_converted(spark, data_dir), "last_touch_point")
 
 
 def attr_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_credit(_paths(spark, data_dir), "first_touch_point")
+    return model_credit(_converted(spark, data_dir), "first_touch_point")
 
 
 def attr_last_nondirect(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_credit(_paths(spark, data_dir), "last_nondirect_touch_point")
+    return model_credit(_converted(spark, data_dir), "last_nondirect_touch_point")
 
 
 def attr_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_credit(_paths(spark, data_dir), "linear")
+    return model_credit(_converted(spark, data_dir), "linear")
 
 
 def attr_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_credit(_paths(spark, data_dir), "position")
+    return model_credit(_converted(spark, data_dir), "position")
 
 
 def attr_channel_credit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return channel_credit(_paths(spark, data_dir))
+    return channel_credit(_converted(spark, data_dir), labels=_raw(spark, data_dir))
 
 
 def attr_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconciliation(_paths(spark, data_dir))
+    return reconciliation(_converted(spark, data_dir))
 
 
 def journey_channel_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,16 +487,18 @@ def attr_total_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attr_average_cac(spark: SparkSession, data_dir: str) -> DataFrame:
-    return average_cac(channel_credit(_paths(spark, data_dir)), _spend(spark, data_dir))
+    credit = channel_credit(_converted(spark, data_dir), labels=_raw(spark, data_dir))
+    return average_cac(credit, _spend(spark, data_dir))
 
 
 def attr_tier_credit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tier_credit(_paths(spark, data_dir), _spend(spark, data_dir))
+    return tier_credit(_converted(spark, data_dir), _spend(spark, data_dir), labels=_raw(spark, data_dir))
 
 
 def _marginal(spark: SparkSession, data_dir: str) -> DataFrame:
     spend = _spend(spark, data_dir)
-    return marginal_cac(tier_credit(_paths(spark, data_dir), spend), spend)
+    credit = tier_credit(_converted(spark, data_dir), spend, labels=_raw(spark, data_dir))
+    return marginal_cac(credit, spend)
 
 
 def attr_marginal_cac(spark: SparkSession, data_dir: str) -> DataFrame:
