@@ -156,12 +156,15 @@ def frequencies(subscribers: DataFrame) -> DataFrame:
         F.col("p.k").alias("column_name"), F.col("p.v").alias("value")
     ).where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("column_name")  # over distinct values only
-    return counts.select(
+    # Non-null totals per column come from their own aggregate (one row per
+    # column), not a window: a near-unique column would put all its distinct
+    # values into one window task.
+    totals = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("_total"))
+    return counts.join(F.broadcast(totals), "column_name").select(
         "column_name",
         "value",
         "count",
-        (F.col("count") / F.sum("count").over(w)).alias("share"),
+        (F.col("count") / F.col("_total")).alias("share"),
         F.log(F.col("count").cast("double")).alias("log_count"),
     )
 
