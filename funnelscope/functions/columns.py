@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WS = r"^\s+|\s+$"
+# White space removed by trim_space: the characters Java's \s matches.
+WHITESPACE = " \t\n\x0b\f\r"
 _UNIT_BITS = 53  # a double holds 53 bits of mantissa, so draws are exact multiples of 2^-53
 
 
+def trim_space(c: Column | str) -> Column:
+    """Strip leading and trailing white space (a character-set trim, no regex)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.trim(col, F.lit(WHITESPACE))
+
+
 def clean_label(c: Column | str) -> Column:
     """Trim white space, lower-case, and map empty labels to NULL."""
-    col = F.col(c) if isinstance(c, str) else c
-    trimmed = F.lower(F.regexp_replace(col, _WS, ""))
+    trimmed = F.lower(trim_space(c))
     return F.when(trimmed != "", trimmed)
 
 

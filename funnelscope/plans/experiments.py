@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import keyed_uniform, safe_div, strict_date
+from funnelscope.functions.columns import keyed_uniform, safe_div, strict_date, trim_space
 from funnelscope.functions.stats import (
     normal_quantile,
     normal_two_sided_p,
@@ -39,7 +39,7 @@ SEED = 20200801
 # --------------------------------------------------------------------------- validation
 
 def _variant(c: Column) -> Column:
-    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.upper(trim_space(c))
 
 
 def split_exposures(raw: DataFrame, trial_start: str = TRIAL_START) -> tuple[DataFrame, DataFrame]:
