@@ -427,13 +427,3 @@ def ab_trial_evaluation(
         )
     return result
 
-
-def ab_exposure_stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the streaming monthly summary over the exposures in ``data_dir`` and read it."""
-    from funnelscope.session import run_dir
-    from funnelscope.streaming.exposures import current_monthly, start_monthly_stream
-
-    out = run_dir(spark, "ab_exposure_stream_monthly")
-    query = start_monthly_stream(spark, data_dir, f"{out}/table", f"{out}/checkpoint")
-    query.awaitTermination()
-    return current_monthly(spark, f"{out}/table")

@@ -324,12 +324,3 @@ def subscriber_segmentation_job(
     write_table(subscriber_cluster_means(encoded, labels), f"{out}/cluster_means")
     return labels
 
-
-def transactions_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the streaming ticket-item ingest over the lines in ``data_dir`` and read the table."""
-    from funnelscope.streaming.tickets import current_ticket_items, start_ticket_stream
-
-    out = run_dir(spark, "transactions_stream_ingest")
-    query = start_ticket_stream(spark, data_dir, f"{out}/table", f"{out}/checkpoint")
-    query.awaitTermination()
-    return current_ticket_items(spark, f"{out}/table")

@@ -9,9 +9,15 @@ JVM and values keep their float noise (``2099.9999999999995``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelscope.session import job_dir
+from funnelscope.sources.sinks import write_table
+from funnelscope.sources.tables import read_table
+
 _MAP = "map<string,double>"
 
 
@@ -66,18 +72,12 @@ def spend_levels(spend_raw: DataFrame) -> DataFrame:
     return rows.drop("source")
 
 
-def spend_parse(spark, data_dir: str, output_dir: str | None = None):
+def spend_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse both spend tables into ``source, tier, channel, spend`` rows.
 
     Rows whose text does not parse are written to ``<output_dir>/rejects``
     (default: under the shared folder) and logged; the parsed rows are returned.
     """
-    import logging
-
-    from funnelscope.session import job_dir
-    from funnelscope.sources.sinks import write_table
-    from funnelscope.sources.tables import read_table
-
     tables = {name: read_table(spark, data_dir, name) for name in ("journey_spend", "tier_spend")}
     rows, rejects = parse_spend_tables(tables)
     out = output_dir or job_dir(spark, "spend_parse")
