@@ -54,7 +54,8 @@ def split_exposures(raw: DataFrame, trial_start: str = TRIAL_START) -> tuple[Dat
     tagged = raw.withColumns(
         {"_date": strict_date("date"), "_variant": _variant(F.col("Variant"))}
     )
-    good_variant = F.col("_variant").isin("A", "B")
+    # NULL variants must land in the quarantine, so the test may not stay NULL.
+    good_variant = F.coalesce(F.col("_variant").isin("A", "B"), F.lit(False))
     valid = tagged.where(F.col("_date").isNotNull() & good_variant).select(
         "id",
         F.col("_date").alias("exposure_date"),

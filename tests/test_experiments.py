@@ -23,13 +23,14 @@ def test_validation_and_quarantine(spark):
         (5, None, None, True, _ts(3)),
         (6, "2020-02-30", "A", True, _ts(3)),
         (7, "", "B", False, _ts(4)),
+        (8, "2020-08-05", None, True, _ts(5)),
         (1, "2020-08-01", "A", True, _ts(1)),
     ]
     raw = spark.createDataFrame(rows, RAW)
     valid, bad = E.split_exposures(raw)
     assert valid.count() + bad.count() == raw.count()
     reasons = sorted(r["reason"] for r in bad.collect())
-    assert reasons == ["bad_date", "bad_date", "bad_date", "bad_date", "bad_variant"]
+    assert reasons == ["bad_date", "bad_date", "bad_date", "bad_date", "bad_variant", "bad_variant"]
     got = {(r["id"], r["variant"], r["purchase"], r["in_trial"]) for r in valid.collect()}
     assert (2, "B", False, True) in got and (None, "A", False, False) in got
     summary = {(r["month"], r["variant"]): r for r in E.monthly_summary(valid).collect()}
