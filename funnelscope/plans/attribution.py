@@ -32,6 +32,8 @@ MODELS = (
     "position",
 )
 DIRECT = "direct"
+# Models that give a journey's whole credit to one touch.
+SINGLE_CREDIT = ("last_touch_point", "first_touch_point", "last_nondirect_touch_point")
 FIRST_WEIGHT = 0.4
 LAST_WEIGHT = 0.4
 BUDGET = 11000.0
@@ -190,12 +192,11 @@ def model_credit(
     """
     if model not in MODELS:
         raise ValueError(f"unknown attribution model {model!r}; expected one of {MODELS}")
-    rows = credit_rows(paths, first_weight, last_weight, direct_label)
-    return (
-        rows.where(F.col(model) > 0)
-        .groupBy("journey_id", "channel")
-        .agg(F.sum(model).alias("credit"))
-    )
+    rows = credit_rows(paths, first_weight, last_weight, direct_label).where(F.col(model) > 0)
+    if model in SINGLE_CREDIT:
+        # exactly one credited row per journey: no aggregation, no shuffle
+        return rows.select("journey_id", "channel", F.col(model).alias("credit"))
+    return rows.groupBy("journey_id", "channel").agg(F.sum(model).alias("credit"))
 
 
 def channel_credit(
