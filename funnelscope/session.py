@@ -58,3 +58,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     call keeps concurrent or repeated calls from overwriting each other.
     """
     return f"{job_dir(spark, job)}/run-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    The rows survive the loss of an executor, and later uses read them instead of
+    computing them again.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
