@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from funnelscope.functions.columns import clean_label, safe_div, zero_clean
 from funnelscope.session import bounded_broadcast, job_dir
 from funnelscope.sources.sinks import write_table
-from funnelscope.sources.spend import parse_spend
+from funnelscope.sources.spend import parse_spend, spend_tiers
 from funnelscope.sources.tables import read_table, touch_columns
 
 MODELS = (
@@ -192,7 +192,9 @@ def model_credit(
     """
     if model not in MODELS:
         raise ValueError(f"unknown attribution model {model!r}; expected one of {MODELS}")
-    rows = credit_rows(paths, first_weight, last_weight, direct_label).where(F.col(model) > 0)
+    # every touch has linear credit, also where the position weights leave it none
+    credited = "linear" if model == "position" else model
+    rows = credit_rows(paths, first_weight, last_weight, direct_label).where(F.col(credited) > 0)
     if model in SINGLE_CREDIT:
         # exactly one credited row per journey: no aggregation, no shuffle
         return rows.select("journey_id", "channel", F.col(model).alias("credit"))
@@ -284,14 +286,16 @@ def tier_credit(
     last_weight: float = LAST_WEIGHT,
     direct_label: str = DIRECT,
     labels: DataFrame | None = None,
+    tiers: DataFrame | None = None,
 ) -> DataFrame:
     """Credited conversions per model, spend tier and channel on a zero-filled grid.
 
-    The grid is every model x every tier of the spend table x every channel, so a
+    The grid is every model x every tier in ``tiers`` (default: those with spend entries) x
+    every channel, so a
     later tier-to-tier difference never skips a tier.  Journeys whose tier has
     no spend row are left out.
     """
-    tiers = spend.select("tier").distinct()
+    tiers = (spend if tiers is None else tiers).select("tier").distinct()
     rows = credit_rows(paths, first_weight, last_weight, direct_label)
     sums = rows.groupBy("tier", "channel").agg(*[F.sum(m).alias(m) for m in MODELS])
     long = _unpivot_models(sums, ["tier", "channel"], "conversions")
@@ -443,6 +447,10 @@ def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.drop("source")
 
 
+def _spend_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend_tiers(read_table(spark, data_dir, "journey_spend"))
+
+
 def _tiers(spend: DataFrame) -> list[int]:
     return sorted(r["tier"] for r in spend.select("tier").distinct().collect())
 
@@ -493,13 +501,17 @@ def attr_average_cac(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attr_tier_credit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tier_credit(_converted(spark, data_dir), _spend(spark, data_dir), labels=_raw(spark, data_dir))
+    return _tier_credit(spark, data_dir, _spend(spark, data_dir))
+
+
+def _tier_credit(spark: SparkSession, data_dir: str, spend: DataFrame) -> DataFrame:
+    paths, labels = _converted(spark, data_dir), _raw(spark, data_dir)
+    return tier_credit(paths, spend, labels=labels, tiers=_spend_tiers(spark, data_dir))
 
 
 def _marginal(spark: SparkSession, data_dir: str) -> DataFrame:
     spend = _spend(spark, data_dir)
-    credit = tier_credit(_converted(spark, data_dir), spend, labels=_raw(spark, data_dir))
-    return marginal_cac(credit, spend)
+    return marginal_cac(_tier_credit(spark, data_dir, spend), spend)
 
 
 def attr_marginal_cac(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,7 +523,7 @@ def attr_cumulative_cac(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attr_cac_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cac_report(_marginal(spark, data_dir), _tiers(_spend(spark, data_dir)))
+    return cac_report(_marginal(spark, data_dir), _tiers(_spend_tiers(spark, data_dir)))
 
 
 def attr_budget_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -558,9 +570,10 @@ def attribution_cac_job(
     write_table(journey_paths(read_table(spark, data_dir, "journeys")), f"{out}/paths")
     paths = spark.read.parquet(f"{out}/paths")
 
-    write_table(marginal_cac(tier_credit(paths, spend), spend), f"{out}/marginal_cac")
+    tiers = _spend_tiers(spark, data_dir)
+    write_table(marginal_cac(tier_credit(paths, spend, tiers=tiers), spend), f"{out}/marginal_cac")
     marginal = spark.read.parquet(f"{out}/marginal_cac")
-    write_table(cac_report(marginal, _tiers(spend)), f"{out}/cac_report", partition_by=["model"])
+    write_table(cac_report(marginal, _tiers(tiers)), f"{out}/cac_report", partition_by=["model"])
     write_table(reconciliation(paths), f"{out}/reconciliation")
     write_table(budget_allocation(marginal, budget), f"{out}/budget_allocation")
     return marginal

@@ -34,6 +34,8 @@ POWER = 0.8
 MDE = 0.03
 REPLICATES = 10
 SEED = 20200801
+#: Optional column that tells exposures apart, exact replays included.
+ROW_KEY = "row_key"
 
 
 # --------------------------------------------------------------------------- validation
@@ -63,6 +65,7 @@ def split_exposures(raw: DataFrame, trial_start: str = TRIAL_START) -> tuple[Dat
         F.coalesce(F.col("purchase_TF"), F.lit(False)).alias("purchase"),
         "logged_at",
         (F.col("_date") >= F.lit(trial_start).cast("date")).alias("in_trial"),
+        *([ROW_KEY] if ROW_KEY in raw.columns else []),
     )
     reason = F.when(F.col("_date").isNull(), F.lit("bad_date")).otherwise(F.lit("bad_variant"))
     quarantine = tagged.where(F.col("_date").isNull() | ~good_variant).select(
@@ -225,16 +228,24 @@ def sample_size(
 
 # --------------------------------------------------------------------------- replicates
 
-def _occurrences(trial_b: DataFrame) -> DataFrame:
-    """Identical rows grouped with their multiplicity, then numbered 1..c.
+def keyed_exposures(raw: DataFrame) -> DataFrame:
+    """``raw``, read from files, with each row's file and position as its key.
 
-    Exact replays share every column, so the occurrence number is what makes
-    each logged row's draw independent of its twin's.  The grouping key holds
-    the arrival timestamp, so even the shared hot visitor id spreads evenly.
+    Exact replays share every column, so only their place tells them apart.
+    """
+    place = F.concat_ws(":", "_metadata.file_name", F.col("_metadata.row_index").cast("string"))
+    return raw.select("*", place.alias(ROW_KEY))
+
+
+def _number_replays(exposures: DataFrame) -> DataFrame:
+    """Keys for exposures that did not come with their place in a file.
+
+    Equal rows are counted and numbered, which takes a shuffle.
     """
     keys = ["id", "exposure_date", "variant", "purchase", "logged_at"]
-    grouped = trial_b.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
-    return grouped.select(*keys, F.explode(F.sequence(F.lit(1), F.col("c"))).alias("occurrence"))
+    counted = exposures.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
+    numbered = counted.select(*keys, F.explode(F.sequence(F.lit(1), F.col("c"))).alias("occurrence"))
+    return numbered.withColumn(ROW_KEY, F.to_json(F.struct(*keys, "occurrence")))
 
 
 def subsample_tests_from(
@@ -254,9 +265,10 @@ def subsample_tests_from(
         fraction = 1.0 if not n_b or n_star is None else min(n_star / n_b, 1.0)
     f = float(fraction)
 
-    trial_b = valid.where(F.col("in_trial") & (F.col("variant") == "B"))
-    rows = _occurrences(trial_b)
-    key = [F.col(c) for c in ("id", "exposure_date", "variant", "purchase", "logged_at", "occurrence")]
+    rows = valid.where(F.col("in_trial") & (F.col("variant") == "B"))
+    if ROW_KEY not in rows.columns:
+        rows = _number_replays(rows)
+    key = [F.col(ROW_KEY)]
     sums = []
     for r in range(replicates):
         kept = keyed_uniform(seed, F.lit(r), *key) < F.lit(f)
@@ -282,16 +294,16 @@ def subsample_tests_from(
         rate.alias("sample_rate"),
         z.alias("z_score"),
     ).withColumn("p_value", p_value(F.col("z_score"), sides))
-    return out.withColumn("reject", F.coalesce(F.col("p_value") <= F.lit(alpha), F.lit(False)))
+    return out.withColumn("reject", F.col("p_value") <= F.lit(alpha))
 
 
 def subsample_tests(valid: DataFrame, **kw) -> DataFrame:
     """Repeat the B-against-A test on ``replicates`` Bernoulli subsamples of trial B.
 
     Each replicate keeps each trial B row with probability ``fraction``
-    (default ``min(n_star / n_b, 1)``), decided by a keyed hash of the row, its
-    occurrence number, the replicate and the seed -- so a fixed seed reproduces
-    the replicates on any layout.
+    (default ``min(n_star / n_b, 1)``), decided by a keyed hash of the row's key,
+    the replicate and the seed.  With the keys of :func:`keyed_exposures` a fixed seed
+    reproduces the replicates however the files are split into tasks.
     """
     return subsample_tests_from(valid, arm_counts(valid), **kw)
 
@@ -344,6 +356,10 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_exposures(read_table(spark, data_dir, "ab_trial"))
 
 
+def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valid_exposures(keyed_exposures(read_table(spark, data_dir, "ab_trial")))
+
+
 def ab_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_summary(_valid(spark, data_dir))
 
@@ -361,11 +377,11 @@ def ab_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_subsample_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return subsample_tests(_valid(spark, data_dir))
+    return subsample_tests(_keyed(spark, data_dir))
 
 
 def ab_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejection_rate(subsample_tests(_valid(spark, data_dir)))
+    return rejection_rate(subsample_tests(_keyed(spark, data_dir)))
 
 
 def ab_daily_cumulative_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,7 +425,7 @@ def ab_trial_evaluation(
     write_table(arm_counts(valid), f"{out}/arm_counts")
     counts = spark.read.parquet(f"{out}/arm_counts")
     write_table(monthly_summary(valid), f"{out}/monthly_summary")
-    reps = subsample_tests_from(valid, counts, seed=seed)
+    reps = subsample_tests_from(_keyed(spark, data_dir), counts, seed=seed)
     write_table(reps, f"{out}/replicates")
     reps = spark.read.parquet(f"{out}/replicates")
     test = z_test_from_counts(counts)

@@ -198,7 +198,13 @@ def histogram(subscribers: DataFrame, columns=("age", "weekly_consumption_hour")
     values = _kept_values(subscribers, list(columns))
     bounds = values.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    raw = F.floor((F.col("value") - F.col("lo")) / w).cast("int") + 1
+    near = F.floor((F.col("value") - F.col("lo")) / w).cast("int") + 1
+    # the division may round across an edge, so the edges themselves decide
+    raw = (
+        F.when(F.col("value") >= F.col("lo") + near * w, near + 1)
+        .when(F.col("value") < F.col("lo") + (near - 1) * w, near - 1)
+        .otherwise(near)
+    )
     bin_no = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(raw, F.lit(bins)))
     counts = (
         values.join(F.broadcast(bounds), "column_name")  # one row per profiled column
@@ -395,8 +401,9 @@ def regression_r2(
         top = ranked.orderBy(F.abs(F.col("r")).desc(), "feature").limit(5).collect()
         features = [r["feature"] for r in top]
     label = "_y"
-    cols = [encoded.column(f) for f in features]
-    data = encoded.frame.select(
+    cols = [encoded.column(f) for f in features] or ["_none"]
+    # without a feature the model is its intercept: the one input is 0 everywhere
+    data = encoded.frame.withColumn("_none", F.lit(0.0)).select(
         "subid", F.col(encoded.column(target)).alias(label), *[F.col(c) for c in cols]
     ).dropna(subset=cols)
     data = data.withColumns(
@@ -405,8 +412,6 @@ def regression_r2(
             "_fold": F.floor(keyed_uniform(fold_seed, "subid") * folds).cast("int"),
         }
     )
-    if not cols:
-        return spark.createDataFrame([], "n_train bigint, n_test bigint, train_r2 double, test_r2 double, cv_r2 double")
     vec = VectorAssembler(inputCols=cols, outputCol="_x").transform(data)
     lr = LinearRegression(featuresCol="_x", labelCol=label, solver="normal", regParam=0.0, standardization=False)
     train, test = vec.where(~F.col("_test")), vec.where(F.col("_test"))

@@ -21,14 +21,13 @@ from funnelscope.functions.columns import strict_timestamp_ntz
 from funnelscope.operators import clustering
 from funnelscope.operators.encoding import Encoded, encode_subscribers
 from funnelscope.operators.moments import correlations
-from funnelscope.session import job_dir, run_dir
+from funnelscope.session import checkpointed, job_dir
 from funnelscope.sources.sinks import write_table
 from funnelscope.sources.tables import read_table
 
 ITEMS = ("wrap", "soup", "noodles", "juice")
 STORES = tuple(range(1, 10))
 K = 3
-MAX_ITEMS = 1000
 
 
 # --------------------------------------------------------------------------- ticket lines
@@ -67,9 +66,7 @@ def ticket_items(valid: DataFrame) -> DataFrame:
 
 def item_names(valid: DataFrame, preferred=ITEMS) -> list[str]:
     """Item names found in the lines: the usual menu order first, then any others sorted."""
-    found = [r[0] for r in valid.select("item_name").distinct().limit(MAX_ITEMS + 1).collect()]
-    if len(found) > MAX_ITEMS:
-        raise ValueError(f"more than {MAX_ITEMS} item names; pass items explicitly")
+    found = [r[0] for r in valid.select("item_name").distinct().collect()]
     known = [i for i in preferred if i in found]
     return known + sorted(i for i in found if i not in known)
 
@@ -83,8 +80,10 @@ def basket_features(valid: DataFrame, items: list[str] | None = None, stores=STO
         .alias(i)
         for i in items
     ]
+    # the latest line that names a store decides; at equal times the lowest store number
+    named = F.when(F.col("location").isNotNull(), F.struct("order_time", (-F.col("location")).alias("store")))
     per_ticket = valid.groupBy("ticket_id").agg(
-        *qty, F.max("order_time").alias("_t"), F.max("location").alias("location")
+        *qty, F.max("order_time").alias("_t"), (-F.max(named)["store"]).alias("location")
     )
     flags = [F.coalesce((F.col("location") == s).cast("int"), F.lit(0)).alias(f"store_{s}") for s in stores]
     return per_ticket.select(
@@ -141,11 +140,17 @@ def subscriber_features(subscribers: DataFrame) -> Encoded:
     return encode_subscribers(subscribers, for_clustering=True)
 
 
+def _varies(column: str) -> Column:
+    """Whether a column holds two values; a merged deviation may miss 0 by rounding."""
+    return F.min(column) < F.max(column)
+
+
 def standardize(encoded: Encoded) -> DataFrame:
     """Long ``subid, feature, z`` with z = (value - mean) / population deviation (0 if constant)."""
     cols = [f"f{i}" for i in range(len(encoded.names))]
     stats = encoded.frame.agg(
-        *[F.avg(c).alias(f"m{c}") for c in cols], *[F.stddev_pop(c).alias(f"s{c}") for c in cols]
+        *[F.avg(c).alias(f"m{c}") for c in cols],
+        *[F.when(_varies(c), F.stddev_pop(c)).alias(f"s{c}") for c in cols],
     ).first()
     z = []
     for c, name in zip(cols, encoded.names):
@@ -164,12 +169,13 @@ def pca_variance(encoded: Encoded) -> DataFrame:
     cols = [f"f{i}" for i in range(p)]
     rows = correlations(encoded.frame, cols).collect()  # p(p-1)/2 numbers
     n = encoded.frame.count()
-    var = encoded.frame.agg(*[F.var_pop(c).alias(c) for c in cols]).first()
+    var = encoded.frame.agg(*[_varies(c).alias(c) for c in cols]).first()
     corr = np.zeros((p, p))
     for i, c in enumerate(cols):
         corr[i, i] = 1.0 if var[c] else 0.0
     for r in rows:
-        v = r["corr"] if r["corr"] is not None else 0.0
+        vary = var[cols[r["i"]]] and var[cols[r["j"]]]
+        v = r["corr"] if vary and r["corr"] is not None else 0.0
         corr[r["i"], r["j"]] = corr[r["j"], r["i"]] = v
     cov = corr * (n / (n - 1)) if n > 1 else corr * 0.0
     eig = np.sort(np.linalg.eigvalsh(cov))[::-1]
@@ -188,32 +194,28 @@ def label_subscribers(encoded: Encoded, k: int = K, seed: int = clustering.SEED)
     return encoded.frame.select("subid", result.label().alias("cluster")), result
 
 
-def subscriber_cluster_means(encoded: Encoded, labels: DataFrame) -> DataFrame:
+def subscriber_cluster_means(encoded: Encoded, result: clustering.KMeansResult) -> DataFrame:
     """Per cluster: subscribers and the mean of every feature (long form)."""
-    joined = encoded.frame.join(labels, "subid")
-    pairs = [F.struct(F.lit(n).alias("feature"), F.col(f"f{i}").alias("v")) for i, n in enumerate(encoded.names)]
-    long = joined.select("cluster", F.explode(F.array(*pairs)).alias("p"))
-    means = long.groupBy("cluster", "p.feature").agg(F.avg("p.v").alias("mean"))
-    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("subscribers"))
-    return means.join(sizes, "cluster").select("cluster", "subscribers", "feature", "mean")
+    wide = encoded.frame.withColumn("cluster", result.label()).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("subscribers"), *[F.avg(f"f{i}").alias(f"f{i}") for i in range(len(encoded.names))]
+    )
+    pairs = [F.struct(F.lit(n).alias("feature"), F.col(f"f{i}").alias("mean")) for i, n in enumerate(encoded.names)]
+    long = wide.select("cluster", "subscribers", F.explode(F.array(*pairs)).alias("p"))
+    return long.select("cluster", "subscribers", "p.feature", "p.mean")
 
 
 # --------------------------------------------------------------------------- table entry points
 
 def _written_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Features written once per call; returns (features, valid lines, item names)."""
+    """Features computed once per call; returns (features, valid lines, item names)."""
     valid, _ = split_lines(read_table(spark, data_dir, "transactions"))
     items = item_names(valid)
-    out = run_dir(spark, "basket_features")
-    write_table(basket_features(valid, items), f"{out}/features")
-    return spark.read.parquet(f"{out}/features"), valid, items
+    return checkpointed(basket_features(valid, items)), valid, items
 
 
 def _written_encoding(spark: SparkSession, data_dir: str) -> Encoded:
     enc = subscriber_features(read_table(spark, data_dir, "subscribers"))
-    out = run_dir(spark, "subscriber_features")
-    write_table(enc.frame, f"{out}/encoded")
-    return Encoded(spark.read.parquet(f"{out}/encoded"), enc.names)
+    return Encoded(checkpointed(enc.frame), enc.names)
 
 
 def transactions_ingest(
@@ -318,9 +320,8 @@ def subscriber_segmentation_job(
     cols = [f"f{i}" for i in sorted(range(len(enc.names)), key=lambda i: enc.names[i])]
     wcss = clustering.elbow(encoded.frame, cols)
     write_table(spark.createDataFrame(wcss, "k int, wcss double"), f"{out}/elbow")
-    labels, _ = label_subscribers(encoded, k)
+    labels, result = label_subscribers(encoded, k)
     write_table(labels, f"{out}/labels")
-    labels = spark.read.parquet(f"{out}/labels")
-    write_table(subscriber_cluster_means(encoded, labels), f"{out}/cluster_means")
-    return labels
+    write_table(subscriber_cluster_means(encoded, result), f"{out}/cluster_means")
+    return spark.read.parquet(f"{out}/labels")
 

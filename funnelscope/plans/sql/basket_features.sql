@@ -12,7 +12,7 @@ WITH valid AS (
     CAST(coalesce(sum(item_count) FILTER (WHERE item_name = 'noodles'), 0) AS BIGINT) AS noodles,
     CAST(coalesce(sum(item_count) FILTER (WHERE item_name = 'juice'), 0) AS BIGINT) AS juice,
     CAST(hour(max(order_time)) AS INTEGER) AS hour,
-    max(location) AS location
+    arg_max(location, (order_time, -location)) FILTER (WHERE location IS NOT NULL) AS location
   FROM valid GROUP BY ticket_id
 )
 SELECT ticket_id, wrap, soup, noodles, juice, hour, location,

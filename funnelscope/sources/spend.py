@@ -55,6 +55,11 @@ def parse_spend(spend_raw: DataFrame, source: str) -> tuple[DataFrame, DataFrame
     return rows, rejects
 
 
+def spend_tiers(spend_raw: DataFrame) -> DataFrame:
+    """Every tier number named in a spend table, whether or not its text has entries."""
+    return _parsed(spend_raw).where(F.col("tier").isNotNull()).select("tier").distinct()
+
+
 def parse_spend_tables(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Parse several spend tables, tagging each row with its table name."""
     rows, rejects = zip(*(parse_spend(df, name) for name, df in tables.items()))

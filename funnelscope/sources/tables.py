@@ -71,6 +71,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def source_pattern(path: str) -> str:
+    """A pattern that matches ``path`` alone.
+
+    A stream takes a plain path for a folder; through a pattern it reads a single file too.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def touch_columns(columns: list[str]) -> list[str]:
     """Columns named ``touch<N>``, ordered by N (so touch10 follows touch9)."""
     found = [(int(m.group(1)), c) for c in columns if (m := _TOUCH.match(c))]

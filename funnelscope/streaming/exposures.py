@@ -1,10 +1,7 @@
 """Keep the monthly exposure summary current while exposures stream in.
 
-The aggregate is stateful (update mode) with a watermark on the exposure month,
-so state per (month, variant) is dropped once no late row can still reach it:
-rows may arrive up to ``lateness_days`` after their exposure date, and a month's
-rows can arrive until ``lateness_days`` after its last day, hence the watermark
-delay of lateness plus one month.  State is one row per month and variant.
+The aggregate is stateful (update mode) and has no watermark: its state is one row per
+month and variant, so it stays small, and a row counts however late it arrives.
 
 Each micro-batch's updated rows (full running totals) go to
 ``<output>/updates/batch_id=<n>``; the current table is, per key, the row from
@@ -20,30 +17,27 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelscope.functions.columns import safe_div
 from funnelscope.plans.experiments import split_exposures
 from funnelscope.session import run_dir
-from funnelscope.sources.tables import SCHEMAS
+from funnelscope.sources.tables import SCHEMAS, source_pattern, table_path
 
-LATENESS_DAYS = 31
 KEYS = ["year", "month", "variant"]
 
 
 def read_exposure_stream(
-    spark: SparkSession, source_dir: str, file_glob: str = "ab_trial.parquet", max_files: int | None = None
+    spark: SparkSession, source: str, max_files: int | None = None
 ) -> DataFrame:
-    """Exposures from Parquet files landing in ``source_dir``, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["ab_trial"]).option("pathGlobFilter", file_glob)
+    """Exposures from a Parquet file or from files landing in a folder, with the declared schema."""
+    reader = spark.readStream.schema(SCHEMAS["ab_trial"])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(source_pattern(source))
 
 
-def monthly_counts(stream: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+def monthly_counts(stream: DataFrame) -> DataFrame:
     """Running exposures and bookings per (month, variant) of a stream of raw rows."""
     valid, _ = split_exposures(stream)
     month = F.to_timestamp(F.trunc("exposure_date", "month"))
-    delay = f"{lateness_days + 31} days"
     return (
         valid.withColumn("month_start", month)
-        .withWatermark("month_start", delay)
         .groupBy("month_start", "variant")
         .agg(
             F.count("id").alias("num_exposures"),
@@ -68,16 +62,14 @@ def _write_batch(output_dir: str):
 
 def start_monthly_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     output_dir: str,
     checkpoint_dir: str,
-    file_glob: str = "ab_trial.parquet",
     available_now: bool = True,
     max_files: int | None = None,
-    lateness_days: int = LATENESS_DAYS,
 ) -> StreamingQuery:
     """Start the streaming summary; ``available_now`` processes what is there and stops."""
-    counts = monthly_counts(read_exposure_stream(spark, source_dir, file_glob, max_files), lateness_days)
+    counts = monthly_counts(read_exposure_stream(spark, source, max_files))
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
@@ -105,6 +97,6 @@ def current_monthly(spark: SparkSession, output_dir: str) -> DataFrame:
 def ab_exposure_stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming monthly summary over the exposures in ``data_dir`` and read it."""
     out = run_dir(spark, "ab_exposure_stream_monthly")
-    query = start_monthly_stream(spark, data_dir, f"{out}/table", f"{out}/checkpoint")
+    query = start_monthly_stream(spark, table_path(data_dir, "ab_trial"), f"{out}/table", f"{out}/checkpoint")
     query.awaitTermination()
     return current_monthly(spark, f"{out}/table")

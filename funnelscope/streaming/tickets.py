@@ -3,12 +3,12 @@
 Lines of one ticket may arrive apart and arbitrarily late, so a stateful
 aggregate would have to keep every ticket forever.  Instead each micro-batch
 reduces its own valid lines to partial sums per (ticket, item) and writes them
-to ``<output>/partials/batch_id=<n>``; invalid lines go to
-``<output>/quarantine/batch_id=<n>``.  The table is read by summing the
-partials per key (:func:`current_ticket_items`), which upserts late lines into
-their ticket's row; :func:`compact` folds the partials into one snapshot.  A
-replayed batch overwrites its own folder, so restarts neither lose nor double
-count.
+to ``<output>/partials/folded=false/batch_id=<n>``; invalid lines go to
+``<output>/quarantine/batch_id=<n>``.  Every ``FOLD_EVERY`` batches all sums so far are
+folded into one snapshot, ``folded=true/batch_id=<n>``.  The table is the latest
+snapshot plus the batches after it (:func:`current_ticket_items`), summed per key, which
+upserts late lines into their ticket's row.  A replayed batch overwrites its own folders,
+so restarts neither lose nor double count.
 """
 
 from __future__ import annotations
@@ -19,43 +19,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelscope.plans.segmentation import split_lines, ticket_items
 from funnelscope.session import run_dir
-from funnelscope.sources.tables import SCHEMAS
+from funnelscope.sources.tables import SCHEMAS, source_pattern, table_path
 
 KEYS = ["ticket_id", "item_name"]
+FOLD_EVERY = 20
 
 
 def read_line_stream(
-    spark: SparkSession, source_dir: str, file_glob: str = "transactions.parquet", max_files: int | None = None
+    spark: SparkSession, source: str, max_files: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS["transactions"]).option("pathGlobFilter", file_glob)
+    """Ticket lines from a Parquet file or from files landing in a folder."""
+    reader = spark.readStream.schema(SCHEMAS["transactions"])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(source_pattern(source))
 
 
-def _write_batch(output_dir: str):
+def _write_batch(output_dir: str, fold_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         valid, quarantine = split_lines(batch)
         ticket_items(valid).write.mode("overwrite").parquet(
-            f"{output_dir}/partials/batch_id={batch_id}"
+            f"{output_dir}/partials/folded=false/batch_id={batch_id}"
         )
         quarantine.write.mode("overwrite").parquet(f"{output_dir}/quarantine/batch_id={batch_id}")
+        if (batch_id + 1) % fold_every == 0:
+            so_far = _sums(batch.sparkSession, output_dir, batch_id)
+            so_far.write.mode("overwrite").parquet(f"{output_dir}/partials/folded=true/batch_id={batch_id}")
 
     return write
 
 
 def start_ticket_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     output_dir: str,
     checkpoint_dir: str,
-    file_glob: str = "transactions.parquet",
     available_now: bool = True,
     max_files: int | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
-    lines = read_line_stream(spark, source_dir, file_glob, max_files)
+    lines = read_line_stream(spark, source, max_files)
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        _write_batch(output_dir)
+        _write_batch(output_dir, fold_every)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -72,20 +77,28 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def current_ticket_items(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current ticket-item table."""
-    return merge_partials(spark.read.parquet(f"{output_dir}/partials").drop("batch_id"))
+def _sums(spark: SparkSession, output_dir: str, new_snapshot: int | None = None) -> DataFrame:
+    """The latest snapshot and the batches after it, summed.
+
+    ``new_snapshot`` is the batch whose snapshot is about to be written; one that an
+    earlier attempt left there is not read.
+    """
+    parts = spark.read.parquet(f"{output_dir}/partials")
+    folded, batch = F.col("folded").cast("boolean"), F.col("batch_id")
+    complete = parts.where(folded if new_snapshot is None else folded & (batch < new_snapshot))
+    last = complete.agg(F.max("batch_id")).first()[0]
+    last = -1 if last is None else last
+    return merge_partials(parts.where((folded & (batch == last)) | (~folded & (batch > last))))
 
 
-def compact(spark: SparkSession, output_dir: str, snapshot_dir: str) -> DataFrame:
-    """Write the merged table to ``snapshot_dir`` and return it."""
-    current_ticket_items(spark, output_dir).write.mode("overwrite").parquet(snapshot_dir)
-    return spark.read.parquet(snapshot_dir)
+def current_ticket_items(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current ticket-item table."""
+    return _sums(spark, output_dir)
 
 
 def transactions_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming ticket-item ingest over the lines in ``data_dir`` and read the table."""
     out = run_dir(spark, "transactions_stream_ingest")
-    query = start_ticket_stream(spark, data_dir, f"{out}/table", f"{out}/checkpoint")
+    query = start_ticket_stream(spark, table_path(data_dir, "transactions"), f"{out}/table", f"{out}/checkpoint")
     query.awaitTermination()
     return current_ticket_items(spark, f"{out}/table")

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelscope.operators import clustering
-from funnelscope.operators.encoding import encode_subscribers
+from funnelscope.operators.encoding import Encoded, encode_subscribers
 from funnelscope.plans import segmentation as S
 
 LINES = "ticket_id bigint, order_timestamp string, location int, item_name string, item_count int, lat double, long double"
@@ -81,6 +81,36 @@ def test_wide_labelling_matches_expression(spark):
     assert wide == list(np.argmin(((x[:, None, :] - centres[None]) ** 2).sum(axis=2), axis=1))
 
 
+def test_kmeans_of_many_rows_uses_all_and_is_reproducible(spark):
+    # a far group of 40 rows among 12,000 must get its own centre
+    near = spark.range(12_000).select("id", (F.rand(5) * 2).alias("a"), (F.col("id") % 2 * 5.0).alias("b"))
+    far = spark.range(12_000, 12_040).select("id", F.lit(900.0).alias("a"), F.lit(900.0).alias("b"))
+    df = near.union(far)
+    first, second = (clustering.fit_kmeans(df, ["a", "b"], 3, starts=4) for _ in range(2))
+    labelled = df.withColumn("cluster", first.label()).withColumn("again", second.label()).toPandas()
+    assert (labelled.cluster == labelled.again).all()
+    means = labelled.groupby("cluster")[["a", "b"]].mean().to_numpy()
+    assert np.allclose(means, first.centres, atol=1e-6)
+    assert (labelled.cluster == 2).sum() == 40
+
+
+def test_constant_feature_over_many_partitions_is_constant(spark):
+    frame = spark.range(0, 7000, 1, 7).select(
+        F.col("id").alias("subid"), F.lit(4.7343).alias("f0"), F.rand(1).alias("f1"), F.rand(2).alias("f2")
+    )
+    encoded = Encoded(frame, ["constant", "x", "y"])
+    assert S.standardize(encoded).where("feature = 'constant' and z != 0").count() == 0
+    variance = [r.variance for r in S.pca_variance(encoded).collect()]
+    assert variance[2] == 0 and sum(variance) == pytest.approx(2, rel=1e-3)
+
+
+def test_boolean_features_do_not_depend_on_nulls(spark):
+    rows = [(1, True), (2, False)]
+    subs = spark.createDataFrame(rows, "subid bigint, male_TF boolean")
+    assert encode_subscribers(subs).names == ["male_TF_True"]
+    assert encode_subscribers(subs, for_clustering=False).names == ["male_TF_True", "male_TF_False"]
+
+
 def test_store_cluster_keeps_ties(spark):
     labelled = spark.createDataFrame(
         [(1, 0), (1, 1), (2, 1), (2, 1), (None, 0)], "location int, cluster int"
