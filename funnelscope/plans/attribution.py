@@ -577,3 +577,50 @@ def attribution_cac_job(
     write_table(reconciliation(paths), f"{out}/reconciliation")
     write_table(budget_allocation(marginal, budget), f"{out}/budget_allocation")
     return marginal
+
+
+def path_length_mix(paths: DataFrame) -> DataFrame:
+    """Journeys, conversions and conversion rate per path length and first channel.
+
+    Long paths spread credit and short ones do not, so this mix explains where the
+    attribution models differ.  Journeys without a touch form one row without a channel.
+    """
+    first = F.get("path", F.lit(0)).alias("first_channel")
+    counted = paths.groupBy(F.col("n_touches").cast("int").alias("n_touches"), first).agg(
+        F.count(F.lit(1)).alias("journeys"), F.count_if("converted").alias("conversions")
+    )
+    return counted.withColumn("conversion_rate", F.col("conversions") / F.col("journeys"))
+
+
+def source_agreement(subscribers: DataFrame) -> DataFrame:
+    """How often each tracked channel meets each surveyed one, against chance.
+
+    Only subscribers with both answers count.  A ratio of 1 means that the two sources
+    are unrelated for the pair.
+    """
+    both = subscribers.where(F.col("attribution_technical").isNotNull() & F.col("attribution_survey").isNotNull())
+    pairs = both.groupBy(
+        F.col("attribution_technical").alias("technical"), F.col("attribution_survey").alias("survey")
+    ).agg(F.count(F.lit(1)).alias("subscribers"), F.count_if("current_sub_TF").alias("n_current"))
+    # the windows see one row per pair of channels
+    of_technical, of_survey, of_all = (
+        F.sum("subscribers").over(Window.partitionBy(*keys)) for keys in (["technical"], ["survey"], [])
+    )
+    n = F.col("subscribers")
+    return pairs.select(
+        "technical",
+        "survey",
+        "subscribers",
+        "n_current",
+        (n / of_technical).alias("technical_share"),
+        (n / of_survey).alias("survey_share"),
+        (n * of_all / (of_technical * of_survey)).alias("ratio"),
+    )
+
+
+def attr_path_length_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return path_length_mix(_paths(spark, data_dir))
+
+
+def attr_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return source_agreement(read_table(spark, data_dir, "subscribers"))

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelscope.plans import attribution as A
+from funnelscope.sources.spend import parse_spend, spend_tiers
 
 SCHEMA = (
     "journey_id bigint, convert_TF boolean, tier int, touch1 string, touch2 string, "
@@ -167,3 +168,24 @@ def test_average_cac_zero_rules(spark):
     )
     got = {r["channel"]: r["average_cac"] for r in A.average_cac(credit, spend).collect()}
     assert got == {"paid": 0.0, "free": None, "x": 2.0}
+
+
+def test_path_length_mix(journeys):
+    got = {(r.n_touches, r.first_channel): (r.journeys, r.conversions) for r in A.path_length_mix(A.journey_paths(journeys)).collect()}
+    assert got == {
+        (4, "social"): (1, 1), (2, "email"): (1, 1), (1, "direct"): (1, 1), (0, None): (2, 1),
+        (2, "banner"): (1, 0), (3, "seo"): (1, 1),
+    }
+
+
+def test_tier_without_spend_entries_keeps_its_conversions(spark, journeys):
+    raw = spark.createDataFrame([("tier1", "{'email': 5.0}"), ("tier2", "not a dictionary")], "tier string, spend string")
+    rows, _ = parse_spend(raw, "made up")
+    credit = A.tier_credit(A.journey_paths(journeys), rows, tiers=spend_tiers(raw))
+    per_tier = {r["tier"]: r["n"] for r in credit.where("model = 'last_nondirect_touch_point'").groupBy("tier").agg(F.sum("conversions").alias("n")).collect()}
+    assert per_tier == {1: 3, 2: 2}
+
+
+def test_position_credit_names_middle_channels_without_weight(journeys):
+    got = credits(A.model_credit(A.journey_paths(journeys), "position", first_weight=0.5, last_weight=0.5))
+    assert got[(1, "email")] == 0 and got[(1, "social")] == 0.5

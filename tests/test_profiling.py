@@ -1,3 +1,4 @@
+from funnelscope.operators.encoding import Encoded
 import math
 import os
 
@@ -115,3 +116,15 @@ def test_regression_r2_matches_numpy(subs):
     r2 = 1 - ((train["y"] - x @ beta) ** 2).sum() / ((train["y"] - train["y"].mean()) ** 2).sum()
     assert out["train_r2"] == pytest.approx(r2, rel=1e-6)
     assert out["n_train"] + out["n_test"] == len(frame)
+
+
+def test_histogram_value_on_an_edge_belongs_to_the_upper_bin(spark):
+    df = spark.createDataFrame([(39.0,), (72.0,), (83.0,)], "age double")
+    got = {r["bin"] for r in P.histogram(df, ["age"]).where("count > 0").collect()}
+    assert got == {1, 16, 20}
+
+
+def test_regression_without_features_is_its_intercept(spark):
+    frame = spark.range(200).select(F.col("id").alias("subid"), (F.col("id") % 3 == 0).cast("double").alias("f0"))
+    row = P.regression_r2(Encoded(frame, ["current_sub_TF"]), features=[]).collect()
+    assert len(row) == 1 and row[0].train_r2 == pytest.approx(0, abs=1e-9)
