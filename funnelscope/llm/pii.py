@@ -24,6 +24,8 @@ KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 SUPPORT = 5
 CONFIDENCE = 0.5
+#: Pattern words that fit in every executor; more are joined by a shuffle.
+BROADCAST_PATTERNS = 1_000_000
 
 #: A match begins where its first run of characters does, or right after the match before it.
 #: Without this a long run that is no match would be tried again from each of its characters.
@@ -143,8 +145,9 @@ def _discovered(docs: DataFrame, located: DataFrame) -> DataFrame:
         .groupBy("before")
         .agg(F.max_by("kind_no", "n").alias("pattern_kind"))
     )
+    few = F.broadcast(supported) if supported.count() <= BROADCAST_PATTERNS else supported
     words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("before"))
-    patterns = words.join(supported, "before").groupBy("before", "pattern_kind").agg(F.count("*").alias("uses"))
+    patterns = words.join(few, "before").groupBy("before", "pattern_kind").agg(F.count("*").alias("uses"))
     edges = checkpointed(
         graph.join(patterns, "before")
         .groupBy("before", "pattern_kind", "uses", "value")
