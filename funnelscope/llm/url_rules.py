@@ -24,6 +24,8 @@ LISTED = (
     ("net/fr/", "block"),
 )
 MIN_SUPPORT = 0.005
+#: Labelled pages that a rule must rest on, however few there are in all.
+MIN_PAGES = 20
 MIN_CONFIDENCE = 0.8
 BAD = "label=bad"
 
@@ -71,7 +73,8 @@ def mine_rules(
     baskets = labelled.select(
         F.when(bad, F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items")
     )
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
+    least = min(1.0, max(support, MIN_PAGES / max(1, baskets.count())))
+    model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=confidence).fit(baskets)
     return model.associationRules.where(F.array_contains("consequent", BAD)).select("antecedent", "confidence")
 
 
