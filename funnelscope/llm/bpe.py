@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,12 +68,13 @@ class ByteBpe:
         self.special = re.compile(
             "(" + "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) + ")"
         ) if self.specials else None
-        self.token_bytes = [b""] * (1 + max([*vocab.values(), *self.specials.values()]))
+        token_bytes = [b""] * (1 + max([*vocab.values(), *self.specials.values()]))
         for token, i in vocab.items():
             if token not in self.specials:
-                self.token_bytes[i] = bytes(map(to_byte.__getitem__, token))
+                token_bytes[i] = bytes(map(to_byte.__getitem__, token))
         for token, i in self.specials.items():
-            self.token_bytes[i] = token.encode()
+            token_bytes[i] = token.encode()
+        self.token_bytes = pa.array(token_bytes, pa.binary())
         self.byte_ids = [vocab[c] for c, _ in sorted(to_byte.items(), key=lambda x: x[1])]
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.ranks: dict[tuple[int, int], int] = {}
@@ -205,9 +207,11 @@ class ByteBpe:
             for text in parts
         ]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray | list[int]) -> str:
         """Text of token ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+        tokens = self.token_bytes.take(pa.array(np.asarray(ids, np.int32)))
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), b"")
+        return text[0].as_py().decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -264,7 +268,8 @@ def decode(encoded: DataFrame, path: str, ids: str = "token_ids", text: str = "d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(path)
         for batch in batches:
-            column = pa.array([vocabulary.decode(i.as_py() or []) for i in batch.column(ids)], pa.string())
+            lists = (i.values.to_numpy(zero_copy_only=False) if i.is_valid else [] for i in batch.column(ids))
+            column = pa.array(map(vocabulary.decode, lists), pa.string())
             kept = [c for c in batch.schema.names if c != text]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), column], [*kept, text])
 
