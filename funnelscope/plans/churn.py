@@ -14,10 +14,11 @@ revenue at every grid point -- one pass for 100 scenarios.
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import grid_index_below, keyed_uniform, safe_div
+from funnelscope.functions.columns import grid_index_below, keyed_uniform, safe_div, strict_date
 from funnelscope.operators import regression
 from funnelscope.session import job_dir
 from funnelscope.sources.sinks import write_table
@@ -61,12 +62,13 @@ def fit_models(train: DataFrame) -> tuple[DataFrame, dict, DataFrame, dict]:
 
 
 def score(test: DataFrame, lpm_coefs: dict, logit_coefs: dict) -> DataFrame:
-    """Scores of held-out rows: the linear score unclipped, the logit as a probability."""
+    """Features and scores of held-out rows: the linear score unclipped, the logit as a probability."""
     lpm = regression.linear_predictor(lpm_coefs, FEATURES)
     eta = regression.linear_predictor(logit_coefs, FEATURES)
     return test.select(
         "subid",
-        F.col(LABEL),
+        *FEATURES,
+        LABEL,
         lpm.alias("lpm_score"),
         (F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))).alias("logit_score"),
     )
@@ -82,8 +84,8 @@ class ChurnRun:
         self.train = split.where(~F.col("in_test"))
         self.test = split.where(F.col("in_test"))
         self.lpm_table, self.lpm_coefs, self.logit_table, self.logit_coefs = fit_models(self.train)
-        self.scores = score(self.test, self.lpm_coefs, self.logit_coefs)
-        self.scored_features = self.test.select("subid", *FEATURES).join(self.scores, "subid")
+        self.scored_features = score(self.test, self.lpm_coefs, self.logit_coefs)
+        self.scores = self.scored_features.drop(*FEATURES)
 
 
 # --------------------------------------------------------------------------- evaluation
@@ -456,3 +458,84 @@ def churn_offer_job(
     write_table(sweep_acceptance(scores), f"{out}/sweep_acceptance")
     write_table(sweep_discount(scores), f"{out}/sweep_discount")
     return spark.read.parquet(f"{out}/impact")
+
+
+# --------------------------------------------------------------------------- rank quality and retention
+
+def gini(scored: DataFrame) -> DataFrame:
+    """Area under the ROC curve and Gini coefficient of each model.
+
+    Equal scores count one half.  Both figures are null without a churner or a stayer.
+    """
+    counts = scored.agg(F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) == 0)).first()
+    rows = []
+    for model in MODELS:
+        curve = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=f"{model}_score", numBins=0)
+        labelled = scored.withColumn("label", F.col(LABEL).cast("double"))
+        auc = curve.evaluate(labelled) if all(counts) else None
+        rows.append((model, *counts, auc, None if auc is None else 2 * auc - 1))
+    return scored.sparkSession.createDataFrame(
+        rows, "model string, churners bigint, stayers bigint, auc double, gini double"
+    )
+
+
+def _month(c: str) -> Column:
+    """First day of the month of a ``yyyy-MM-dd`` date, alone or followed by a time."""
+    timed = F.col(c).rlike(r"^\S{10}( ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?$")
+    return F.when(timed, F.trunc(strict_date(F.substring(c, 1, 10)), "month"))
+
+
+def membership_months(subscribers: DataFrame) -> DataFrame:
+    """``cohort``, ``left_in`` (null while subscribed) and ``reason`` to leave a subscriber out."""
+    active = F.coalesce("current_sub_TF", F.lit(False))
+    months = subscribers.select(
+        _month("account_creation_date").alias("cohort"),
+        F.when(~active, _month("cancel_date")).alias("left_in"),
+        active.alias("active"),
+        F.col("cancel_date").isNull().alias("no_cancel_date"),
+    )
+    reason = (
+        F.when(F.col("cohort").isNull(), "bad_creation_date")
+        .when(~F.col("active") & F.col("no_cancel_date"), "missing_cancel_date")
+        .when(~F.col("active") & F.col("left_in").isNull(), "bad_cancel_date")
+        .when(F.col("left_in") < F.col("cohort"), "left_before_joining")
+    )
+    return months.select("cohort", "left_in", reason.alias("reason"))
+
+
+def cohort_retention(months: DataFrame) -> DataFrame:
+    """Share of each joining month's subscribers who stay, month after month.
+
+    Subscribers are reduced to counts per joining and leaving month first.
+    """
+    changes = months.where("reason is null").groupBy("cohort", "left_in").agg(F.count("*").alias("n"))
+    last = changes.agg(F.max(F.greatest("cohort", "left_in")).alias("last"))  # one row
+    sizes = changes.groupBy("cohort").agg(F.sum("n").alias("cohort_size")).crossJoin(F.broadcast(last))
+    since = F.sequence(F.lit(0), F.months_between("last", "cohort").cast("int"))
+    grid = sizes.select("cohort", "cohort_size", F.explode(since).alias("months_since"))
+    lost = changes.where("left_in is not null").select(
+        "cohort", F.months_between("left_in", "cohort").cast("int").alias("months_since"), "n"
+    )
+    so_far = Window.partitionBy("cohort").orderBy("months_since")  # one row per month
+    retained = F.col("cohort_size") - F.coalesce(F.sum("n").over(so_far), F.lit(0))
+    return (
+        grid.join(lost, ["cohort", "months_since"], "left")
+        .withColumn("retained", retained)
+        .select("cohort", "months_since", "cohort_size", "retained", (F.col("retained") / F.col("cohort_size")).alias("retention"))
+    )
+
+
+def churn_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank quality of both churn models on the held-out subscribers."""
+    return gini(_run(spark, data_dir).scores)
+
+
+def subscriber_cohort_retention(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Retention by joining month; writes ``left_out``, the subscribers not counted by reason."""
+    months = membership_months(read_table(spark, data_dir, "subscribers"))
+    out = output_dir or job_dir(spark, "subscriber_cohort_retention")
+    left_out = months.where("reason is not null").groupBy("reason").agg(F.count("*").alias("subscribers"))
+    write_table(left_out, f"{out}/left_out")
+    return cohort_retention(months)

@@ -128,3 +128,38 @@ def test_split_is_keyed_and_stable(spark):
     assert a == b and len(a) == 2000
     held = sum(a.values())
     assert abs(held - 600) < 5 * math.sqrt(2000 * 0.3 * 0.7)
+
+
+def test_gini_counts_equal_scores_one_half(spark):
+    rows = [(1, 0.9), (1, 0.9), (0, 0.6), (0, 0.5), (1, 0.2), (0, 0.2)]
+    scored = spark.createDataFrame([(y, s, 0.5) for y, s in rows], "churn_TF int, lpm_score double, logit_score double")
+    got = {r["model"]: r for r in C.gini(scored).collect()}
+    pairs = [(s > t) + 0.5 * (s == t) for y, s in rows for z, t in rows if y == 1 and z == 0]
+    assert got["lpm"]["auc"] == pytest.approx(sum(pairs) / len(pairs))
+    assert got["logit"]["auc"] == pytest.approx(0.5) and got["logit"]["gini"] == pytest.approx(0)
+    assert [r["auc"] for r in C.gini(scored.where("churn_TF = 1")).collect()] == [None, None]
+    assert [r["churners"] for r in C.gini(scored.where("churn_TF = 2")).collect()] == [0, 0]
+
+
+def test_cohort_retention_by_hand(spark):
+    # Made-up subscribers, four of them left out.
+    rows = [
+        (True, "2020-01-31 10:00:00", "2020-01-31"),  # still subscribed, whatever the cancel date
+        (False, "2020-01-02", "2020-01-30"),
+        (None, "2020-01-02", "2020-03-01"),
+        (True, "2020-02-29", None),
+        (False, "2020-02-30", "2020-06-01"),
+        (False, "2020-02-01", None),
+        (False, "2020-02-01", "soon"),
+        (False, "2020-02-01", "2020-01-31"),
+    ]
+    subscribers = spark.createDataFrame(rows, "current_sub_TF boolean, account_creation_date string, cancel_date string")
+    months = C.membership_months(subscribers)
+    reasons = sorted(r["reason"] for r in months.where("reason is not null").collect())
+    assert reasons == ["bad_cancel_date", "bad_creation_date", "left_before_joining", "missing_cancel_date"]
+    got = sorted((str(r[0]), *r[1:4]) for r in C.cohort_retention(months).collect())
+    assert got == [
+        ("2020-01-01", 0, 3, 2), ("2020-01-01", 1, 3, 2), ("2020-01-01", 2, 3, 1),
+        ("2020-02-01", 0, 1, 1), ("2020-02-01", 1, 1, 1),
+    ]
+    assert C.cohort_retention(months.where("false")).count() == 0
