@@ -36,7 +36,7 @@ SHORT_PIECE = 200
 #: Chunks of text whose ids a Python worker remembers before it starts anew.
 REMEMBERED = 700_000
 #: Characters whose new pieces are encoded together.
-PORTION = 4_000_000
+PORTION = 1_000_000
 
 #: Contractions, letters, digits and other marks, each with the space before it; then white space.
 PIECE = regex.compile(
