@@ -22,6 +22,7 @@ from funnelscope.functions.stats import (
     normal_two_sided_p,
     normal_upper_tail,
 )
+from funnelscope.plans.segmentation import seg_kmeans_subscribers
 from funnelscope.session import job_dir
 from funnelscope.sources.sinks import write_table
 from funnelscope.sources.tables import read_table
@@ -122,8 +123,8 @@ def conversion_rates(valid: DataFrame) -> DataFrame:
     )
 
 
-def _trial_arms(counts: DataFrame) -> DataFrame:
-    """One row: n_a, n_b and purchase counts of the trial arms (0 when absent)."""
+def _trial_arms(counts: DataFrame, *by: str) -> DataFrame:
+    """n_a, n_b and purchase counts of the trial arms (0 when absent), per group or in one row."""
     trial = counts.where(F.col("in_trial"))
 
     def pick(variant: str, col: str) -> Column:
@@ -131,7 +132,7 @@ def _trial_arms(counts: DataFrame) -> DataFrame:
             "long"
         )
 
-    return trial.agg(
+    return trial.groupBy(*by).agg(
         pick("A", "n").alias("n_a"),
         pick("B", "n").alias("n_b"),
         pick("A", "purchases").alias("buy_a"),
@@ -157,11 +158,12 @@ def critical_value(alpha: float, sides: int) -> float:
     return normal_quantile(1.0 - alpha / 2.0) if sides == 2 else normal_quantile(1.0 - alpha)
 
 
-def z_test_from_counts(counts: DataFrame, alpha: float = ALPHA, sides: int = 2) -> DataFrame:
-    arms = _trial_arms(counts)
+def z_test_from_counts(counts: DataFrame, alpha: float = ALPHA, sides: int = 2, by: tuple[str, ...] = ()) -> DataFrame:
+    """The z test on counts per arm, for each group of the ``by`` columns."""
+    arms = _trial_arms(counts, *by)
     p_a = safe_div(F.col("buy_a"), F.col("n_a"))
     p_b = safe_div(F.col("buy_b"), F.col("n_b"))
-    with_rates = arms.select("n_a", "n_b", p_a.alias("p_a"), p_b.alias("p_b"))
+    with_rates = arms.select(*by, "n_a", "n_b", p_a.alias("p_a"), p_b.alias("p_b"))
     z = one_sample_z(F.col("p_a"), F.col("p_b"), F.col("n_b"))
     nonempty = (F.col("n_a") > 0) & (F.col("n_b") > 0)
     tested = with_rates.withColumn("z_score", F.when(nonempty, z))
@@ -172,6 +174,7 @@ def z_test_from_counts(counts: DataFrame, alpha: float = ALPHA, sides: int = 2)
         }
     )
     return tested.select(
+        *by,
         "n_a",
         "n_b",
         "p_a",
@@ -188,6 +191,21 @@ def z_test(valid: DataFrame, alpha: float = ALPHA, sides: int = 2) -> DataFrame:
     return z_test_from_counts(arm_counts(valid), alpha, sides)
 
 
+def segment_lift(valid: DataFrame, accounts: DataFrame, labels: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Conversion lift of B over A and its test within each subscriber segment.
+
+    ``accounts`` maps ``visitor_id`` to ``subid`` and ``labels`` maps ``subid`` to ``cluster``.
+    Exposures are counted per visitor before the joins, so a busy visitor is one row there.
+    """
+    visitors = valid.where("in_trial and id is not null").groupBy("id", "in_trial", "variant").agg(
+        F.count("*").alias("n"), F.count_if("purchase").alias("purchases")
+    )
+    segments = accounts.distinct().join(labels, "subid").select(F.col("visitor_id").alias("id"), "cluster")
+    tested = z_test_from_counts(visitors.join(segments, "id"), alpha, by=("cluster",))
+    lift = F.try_divide("p_b", "p_a") - 1
+    return tested.select("cluster", "n_a", "n_b", "p_a", "p_b", lift.alias("lift"), "z_score", "p_value", "reject")
+
+
 def required_sample_size(p0: Column, mde: float, alpha: float, power: float) -> Column:
     """Two-sided per-arm sample size to detect ``mde`` over baseline ``p0``."""
     za, zb = normal_quantile(1.0 - alpha / 2.0), normal_quantile(power)
@@ -388,6 +406,11 @@ def ab_daily_cumulative_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_cumulative_test(_valid(spark, data_dir))
 
 
+def ab_segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    accounts = read_table(spark, data_dir, "visitor_accounts")
+    return segment_lift(_valid(spark, data_dir), accounts, seg_kmeans_subscribers(spark, data_dir))
+
+
 def ab_trial_ingest(
     spark: SparkSession,
     data_dir: str,

@@ -17,17 +17,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.columns import strict_timestamp_ntz
-from funnelscope.operators import clustering
+from funnelscope.functions.columns import keyed_uniform, strict_timestamp_ntz
+from funnelscope.operators import clustering, mixture
 from funnelscope.operators.encoding import Encoded, encode_subscribers
 from funnelscope.operators.moments import correlations
 from funnelscope.session import checkpointed, job_dir
-from funnelscope.sources.sinks import write_table
+from funnelscope.sources.sinks import write_and_read, write_table
 from funnelscope.sources.tables import read_table
 
 ITEMS = ("wrap", "soup", "noodles", "juice")
 STORES = tuple(range(1, 10))
 K = 3
+TEST_SHARE = 0.33
+SPLIT_SEED = 33
+CUT_OFF = "2019-10-01"
 
 
 # --------------------------------------------------------------------------- ticket lines
@@ -71,8 +74,13 @@ def item_names(valid: DataFrame, preferred=ITEMS) -> list[str]:
     return known + sorted(i for i in found if i not in known)
 
 
-def basket_features(valid: DataFrame, items: list[str] | None = None, stores=STORES) -> DataFrame:
-    """One row per ticket: summed quantity per item, hour of day, store and store flags."""
+def basket_features(
+    valid: DataFrame, items: list[str] | None = None, stores=STORES, with_time: bool = False
+) -> DataFrame:
+    """One row per ticket: summed quantity per item, hour of day, store and store flags.
+
+    ``with_time`` adds ``order_time``, the ticket's latest.
+    """
     items = item_names(valid) if items is None else list(items)
     qty = [
         F.coalesce(F.sum(F.when(F.col("item_name") == i, F.col("item_count"))), F.lit(0))
@@ -87,13 +95,14 @@ def basket_features(valid: DataFrame, items: list[str] | None = None, stores=STO
     )
     flags = [F.coalesce((F.col("location") == s).cast("int"), F.lit(0)).alias(f"store_{s}") for s in stores]
     return per_ticket.select(
-        "ticket_id", *items, F.hour("_t").alias("hour"), "location", *flags
+        "ticket_id", *items, F.hour("_t").alias("hour"), "location", *flags,
+        *([F.col("_t").alias("order_time")] if with_time else []),
     )
 
 
 def feature_columns(features: DataFrame) -> list[str]:
     """The unscaled clustering features: item quantities, hour and store flags."""
-    return [c for c in features.columns if c not in ("ticket_id", "location")]
+    return [c for c in features.columns if c not in ("ticket_id", "location", "order_time")]
 
 
 def store_coordinates(valid: DataFrame) -> DataFrame:
@@ -134,6 +143,25 @@ def store_cluster(labelled: DataFrame, coords: DataFrame) -> DataFrame:
     return top.join(coords, "store", "left").select("store", "cluster", "lat", "long", "tickets")
 
 
+def split_stability(features: DataFrame, items: list[str], k: int = K, seed: int = SPLIT_SEED) -> DataFrame:
+    """Cluster profiles of separate fits on the training, the test and all tickets."""
+    in_test = keyed_uniform(seed, "ticket_id") < TEST_SHARE
+    profiles = []
+    for fit, part in {"train": features.where(~in_test), "test": features.where(in_test), "all": features}.items():
+        profile = cluster_profile(label_tickets(part, k)[0], items)
+        profiles.append(profile.withColumn("fit", F.lit(fit)))
+    every = profiles[0].union(profiles[1]).union(profiles[2])
+    share = F.col("tickets") / F.sum("tickets").over(Window.partitionBy("fit"))  # k rows per fit
+    return every.select("fit", "cluster", "tickets", share.alias("share"), *every.columns[2:-1])
+
+
+def centre_distance(cols: list[str], centres: np.ndarray) -> Column:
+    """Euclidean distance to the centre that ``cluster`` names."""
+    rows = F.array(*(F.array(*map(F.lit, map(float, c))) for c in centres))
+    apart = F.zip_with(mixture.vector(cols), F.get(rows, F.col("cluster")), lambda a, b: (a - b) * (a - b))
+    return F.sqrt(F.aggregate(apart, F.lit(0.0), lambda total, x: total + x))
+
+
 # --------------------------------------------------------------------------- subscribers
 
 def subscriber_features(subscribers: DataFrame) -> Encoded:
@@ -325,3 +353,56 @@ def subscriber_segmentation_job(
     write_table(subscriber_cluster_means(encoded, result), f"{out}/cluster_means")
     return spark.read.parquet(f"{out}/labels")
 
+
+def seg_split_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    features, _, items = _written_features(spark, data_dir)
+    return split_stability(features, items)
+
+
+def seg_gmm(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = K) -> DataFrame:
+    """Gaussian mixture of the tickets, started from the k-means segments; a row per component.
+
+    Writes ``labels`` (each ticket's most probable component) and ``component_profile``.
+    """
+    out = output_dir or job_dir(spark, "seg_gmm")
+    features, _, items = _written_features(spark, data_dir)
+    cols = feature_columns(features)
+    fitted = mixture.fit_mixture(features, cols, clustering.fit_kmeans(features, cols, k).centres)
+    labelled = features.withColumn("cluster", mixture.most_probable(cols, fitted))
+    labelled = write_and_read(spark, labelled, f"{out}/labels")
+    write_table(cluster_profile(labelled, items), f"{out}/component_profile")
+    rows = [(i, float(w), m.tolist(), c.tolist()) for i, (w, m, c) in enumerate(zip(*fitted))]
+    components = spark.createDataFrame(rows, "cluster int, weight double, mean array<double>, covariance array<array<double>>")
+    tickets = labelled.groupBy("cluster").agg(F.count("*").alias("tickets"))
+    return components.join(tickets, "cluster", "left").fillna(0, ["tickets"])
+
+
+def basket_scoring_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_off: str = CUT_OFF, k: int = K
+) -> DataFrame:
+    """Fit segments on the tickets before ``cut_off``, assign later ones, and report the mix by month.
+
+    Writes ``centres``, which later scoring reads back, and ``labels`` keyed by ticket.
+    Items first sold from the cut-off on are no features.
+    """
+    out = output_dir or job_dir(spark, "basket_scoring_job")
+    valid, _ = split_lines(read_table(spark, data_dir, "transactions"))
+    limit = F.lit(cut_off).cast("timestamp_ntz")
+    items = item_names(valid.where(F.col("order_time") < limit))
+    features = checkpointed(basket_features(valid, items, with_time=True))
+    cols = feature_columns(features)
+    fitted = clustering.fit_kmeans(features.where(F.col("order_time") < limit), cols, k)
+    rows = [(i, c.tolist()) for i, c in enumerate(fitted.centres)]
+    stored = write_and_read(spark, spark.createDataFrame(rows, "cluster int, centre array<double>"), f"{out}/centres")
+    centres = np.array([r.centre for r in stored.orderBy("cluster").collect()])
+    scored = features.withColumn("cluster", clustering.nearest(cols, centres)).select(
+        "ticket_id",
+        "cluster",
+        F.trunc("order_time", "month").alias("month"),
+        (F.col("order_time") >= limit).alias("scored"),
+        centre_distance(cols, centres).alias("distance"),
+    )
+    labels = write_and_read(spark, scored, f"{out}/labels")
+    mix = labels.groupBy("month", "cluster", "scored").agg(F.count("*").alias("tickets"), F.avg("distance").alias("mean_distance"))
+    share = F.col("tickets") / F.sum("tickets").over(Window.partitionBy("month"))  # k rows per month
+    return mix.select("month", "cluster", "scored", "tickets", share.alias("share"), "mean_distance")

@@ -55,6 +55,7 @@ SCHEMAS: dict[str, T.StructType] = {
         "trial_end_date STRING, last_payment STRING, next_payment STRING, cancel_date STRING"
     ),
     "subscriber_tiers": _struct("subid BIGINT, tier INT"),
+    "visitor_accounts": _struct("visitor_id BIGINT, subid BIGINT"),
     "transactions": _struct(
         "ticket_id BIGINT, order_timestamp STRING, location INT, item_name STRING, "
         "item_count INT, lat DOUBLE, long DOUBLE"
@@ -94,6 +95,11 @@ def journey_schema(spark: SparkSession, path: str) -> T.StructType:
     return T.StructType(fields)
 
 
+def table_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
+    """The declared schema of a raw table."""
+    return journey_schema(spark, table_path(data_dir, name)) if name == "journeys" else SCHEMAS[name]
+
+
 def _nan_to_null(df: DataFrame) -> DataFrame:
     doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
     if not doubles:
@@ -109,10 +115,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Subscriber doubles have NaN turned into NULL so that counts, means and
     orderings treat a missing value as missing.
     """
-    path = table_path(data_dir, name)
-    if name == "journeys":
-        return spark.read.schema(journey_schema(spark, path)).parquet(path)
-    df = spark.read.schema(SCHEMAS[name]).parquet(path)
+    df = spark.read.schema(table_schema(spark, data_dir, name)).parquet(table_path(data_dir, name))
     if name == "subscribers":
         df = _nan_to_null(df)
     return df

@@ -101,3 +101,15 @@ def test_conversion_rates_periods(spark):
     assert rates[("all", "A")]["n"] == 600 and rates[("all", "A")]["purchases"] == 70
     size = E.sample_size(valid).first()
     assert size["p0"] == pytest.approx(0.15) and size["n_b"] == 301
+
+
+def test_segment_lift_counts_labelled_visitors(spark):
+    # Made-up exposures: (id, variant, purchase, in_trial)
+    rows = [(1, "A", True, True), (1, "A", False, True), (2, "B", True, True), (3, "B", True, True), (3, "B", True, False)]
+    rows += [(None, "A", True, True), (9, "A", True, True)]
+    valid = spark.createDataFrame(rows, "id bigint, variant string, purchase boolean, in_trial boolean")
+    accounts = spark.createDataFrame([(1, 10), (1, 10), (2, 10), (3, 11), (9, 99)], "visitor_id bigint, subid bigint")
+    labels = spark.createDataFrame([(10, 0), (11, 1)], "subid bigint, cluster int")
+    got = {r.cluster: r for r in E.segment_lift(valid, accounts, labels).collect()}
+    assert (got[0].n_a, got[0].n_b, got[0].p_a, got[0].p_b, got[0].lift, got[0].z_score) == (2, 1, 0.5, 1.0, 1.0, 1.0)
+    assert (got[1].n_a, got[1].n_b, got[1].p_a, got[1].p_b, got[1].lift, got[1].reject) == (0, 1, None, 1.0, None, None)

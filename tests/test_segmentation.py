@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from funnelscope.operators import clustering
+from funnelscope.operators import clustering, mixture
 from funnelscope.operators.encoding import Encoded, encode_subscribers
 from funnelscope.plans import segmentation as S
 
@@ -156,3 +156,56 @@ def test_subscriber_encoding_standardize_and_pca(spark):
     zs = np.where(sd > 0, (w - w.mean(axis=0)) / np.where(sd > 0, sd, 1), 0.0)
     ev = np.sort(np.linalg.eigvalsh(np.cov(zs, rowvar=False)))[::-1]
     assert np.allclose(pca["variance"], np.where(np.abs(ev) < 1e-9, 0, ev), atol=1e-9)
+
+
+def test_mixture_settles_on_planted_groups(spark):
+    df = _blobs(spark, n=400).withColumn("flat", F.lit(1))
+    cols = ["a", "b", "c", "flat"]
+    fitted = mixture.fit_mixture(df, cols, clustering.fit_kmeans(df, cols, 3, starts=3).centres)
+    labelled = df.withColumn("cluster", mixture.most_probable(cols, fitted)).toPandas()
+    assert labelled.groupby("truth")["cluster"].nunique().max() == 1
+    assert fitted.weights == pytest.approx([1 / 3] * 3, abs=1e-6)
+    for i, part in labelled.groupby("cluster"):
+        x = part[cols].to_numpy(float)
+        assert np.allclose(x.mean(axis=0), fitted.means[i], atol=1e-6)
+        assert np.allclose(np.cov(x.T, bias=True) + 1e-6 * np.eye(4), fitted.covariances[i], atol=1e-6)
+
+
+def test_mixture_and_stability_of_tickets(spark, small_dir, out_dir):
+    rows = S.seg_gmm(spark, small_dir, out_dir).collect()
+    labels = spark.read.parquet(f"{out_dir}/labels")
+    assert sum(r.weight for r in rows) == pytest.approx(1) and sum(r.tickets for r in rows) == labels.count()
+    x = labels.select(*S.feature_columns(labels.drop("cluster"))).toPandas().to_numpy(float)
+    rows.sort()
+    now = mixture.Mixture(*(np.array([r[c] for r in rows]) for c in ("weight", "mean", "covariance")))
+
+    def fit(m):
+        logs = mixture.log_densities(x, m)
+        total = np.logaddexp.reduce(logs, axis=1)
+        return total.mean(), np.exp(logs - total[:, None])
+
+    before, share = fit(now)
+    means = share.T @ x / share.sum(axis=0)[:, None]
+    spread = [np.cov(x.T, aweights=s, bias=True) + 1e-6 * np.eye(x.shape[1]) for s in share.T]
+    assert abs(fit(mixture.Mixture(share.mean(axis=0), means, np.array(spread)))[0] - before) < 1e-3
+
+    stable = S.seg_split_stability(spark, small_dir).toPandas()
+    tickets = stable.groupby("fit").tickets.sum()
+    assert tickets["train"] + tickets["test"] == tickets["all"]
+    whole = {tuple(r) for r in S.seg_cluster_profile(spark, small_dir).select("cluster", "tickets", "store_1").collect()}
+    assert {tuple(r) for r in stable[stable.fit == "all"][["cluster", "tickets", "store_1"]].to_numpy()} == whole
+
+
+def test_later_tickets_go_to_stored_centres(spark, small_dir, out_dir):
+    mix = S.basket_scoring_job(spark, small_dir, out_dir).toPandas()
+    labels = spark.read.parquet(f"{out_dir}/labels").toPandas()
+    assert mix.tickets.sum() == len(labels) == labels.ticket_id.nunique()
+    assert (mix.scored == (mix.month.astype(str) >= "2019-10-01")).all()
+    centres = np.array([r.centre for r in spark.read.parquet(f"{out_dir}/centres").orderBy("cluster").collect()])
+    features = S.seg_basket_features(spark, small_dir).toPandas().set_index("ticket_id").loc[labels.ticket_id]
+    x = features.drop(columns="location").to_numpy(float)
+    distance = np.sqrt(((x[:, None] - centres) ** 2).sum(axis=2))
+    assert (distance.argmin(axis=1) == labels.cluster).all() and np.allclose(distance.min(axis=1), labels.distance)
+    early = ~labels.scored.to_numpy()
+    means = np.array([x[early & (labels.cluster == i)].mean(axis=0) for i in range(3)])
+    assert np.allclose(means, centres, atol=1e-6)
