@@ -38,7 +38,7 @@ def log_densities(x: np.ndarray, mixture: Mixture) -> np.ndarray:
     logs = []
     for weight, mean, covariance in zip(*mixture):
         root = np.linalg.cholesky(covariance)
-        away = np.linalg.solve(root, (x - mean).T)
+        away = np.einsum("ij,nj->in", np.linalg.inv(root), x - mean)
         scale = np.log(np.diag(root)).sum() + len(mean) * np.log(2 * np.pi) / 2
         logs.append(np.log(weight) - scale - (away**2).sum(axis=0) / 2)
     return np.stack(logs, axis=1)

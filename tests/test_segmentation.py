@@ -185,9 +185,11 @@ def test_mixture_and_stability_of_tickets(spark, small_dir, out_dir):
         return total.mean(), np.exp(logs - total[:, None])
 
     before, share = fit(now)
-    means = share.T @ x / share.sum(axis=0)[:, None]
-    spread = [np.cov(x.T, aweights=s, bias=True) + 1e-6 * np.eye(x.shape[1]) for s in share.T]
-    assert abs(fit(mixture.Mixture(share.mean(axis=0), means, np.array(spread)))[0] - before) < 1e-3
+    share, weights = share / share.sum(axis=0), share.mean(axis=0)
+    means = np.einsum("nk,np->kp", share, x)
+    away = [x - m for m in means]
+    spread = [np.einsum("n,np,nq->pq", s, a, a) + 1e-6 * np.eye(x.shape[1]) for s, a in zip(share.T, away)]
+    assert abs(fit(mixture.Mixture(weights, means, np.array(spread)))[0] - before) < 1e-3
 
     stable = S.seg_split_stability(spark, small_dir).toPandas()
     tickets = stable.groupby("fit").tickets.sum()
