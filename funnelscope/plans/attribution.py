@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import clean_label, safe_div, zero_clean
-from funnelscope.session import bounded_broadcast, job_dir
+from funnelscope.session import job_dir
 from funnelscope.sources.sinks import write_table
 from funnelscope.sources.spend import parse_spend, spend_tiers
 from funnelscope.sources.tables import read_table, touch_columns
@@ -37,8 +37,6 @@ SINGLE_CREDIT = ("last_touch_point", "first_touch_point", "last_nondirect_touch_
 FIRST_WEIGHT = 0.4
 LAST_WEIGHT = 0.4
 BUDGET = 11000.0
-# Spend grids and channel lists are tiny; broadcast them only under this bound.
-SMALL_ROWS = 100_000
 
 
 # --------------------------------------------------------------------------- paths
@@ -216,7 +214,7 @@ def channel_credit(
     rows = credit_rows(paths, first_weight, last_weight, direct_label)
     sums = rows.groupBy("channel").agg(*[F.sum(m).alias(m) for m in MODELS])
     long = _unpivot_models(sums, ["channel"], "conversions")
-    grid = bounded_broadcast(_model_frame(paths.sparkSession), SMALL_ROWS).crossJoin(
+    grid = _model_frame(paths.sparkSession).crossJoin(
         channels(paths if labels is None else labels, direct_label)
     )
     return grid.join(long, ["model", "channel"], "left").select(
@@ -267,7 +265,7 @@ def average_cac(credit: DataFrame, spend: DataFrame) -> DataFrame:
     has none.
     """
     totals = total_spend(spend)
-    joined = credit.join(bounded_broadcast(totals, SMALL_ROWS), "channel", "left").withColumn(
+    joined = credit.join(totals, "channel", "left").withColumn(
         "total_spend", F.coalesce("total_spend", F.lit(0.0))
     )
     cac = (
@@ -300,8 +298,8 @@ def tier_credit(
     sums = rows.groupBy("tier", "channel").agg(*[F.sum(m).alias(m) for m in MODELS])
     long = _unpivot_models(sums, ["tier", "channel"], "conversions")
     grid = (
-        bounded_broadcast(_model_frame(paths.sparkSession), SMALL_ROWS)
-        .crossJoin(bounded_broadcast(tiers, SMALL_ROWS))
+        _model_frame(paths.sparkSession)
+        .crossJoin(tiers)
         .crossJoin(channels(paths if labels is None else labels, direct_label))
     )
     return grid.join(long, ["model", "tier", "channel"], "left").select(
@@ -317,9 +315,7 @@ def marginal_cac(credit_by_tier: DataFrame, spend: DataFrame) -> DataFrame:
     a NULL cost.
     """
     levels = spend.select("tier", "channel", "spend")
-    joined = credit_by_tier.join(
-        bounded_broadcast(levels, SMALL_ROWS), ["tier", "channel"], "left"
-    ).withColumn("spend", F.coalesce("spend", F.lit(0.0)))
+    joined = credit_by_tier.join(levels, ["tier", "channel"], "left").withColumn("spend", F.coalesce("spend", F.lit(0.0)))
     w = Window.partitionBy("model", "channel").orderBy("tier")
     d_conv = F.col("conversions") - F.lag("conversions", 1, 0.0).over(w)
     d_spend = F.col("spend") - F.lag("spend", 1, 0.0).over(w)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.columns import safe_div, zero_clean
 from funnelscope.plans.segmentation import seg_kmeans_subscribers
-from funnelscope.session import bounded_broadcast, job_dir
+from funnelscope.session import job_dir
 from funnelscope.sources.sinks import write_table
 from funnelscope.sources.spend import parse_spend
 from funnelscope.sources.tables import read_table
@@ -22,7 +22,6 @@ PRICE = 4.7343
 MONTHS = 4
 RATE = 0.10
 CHANNEL = "attribution_technical"
-SMALL_ROWS = 100_000
 
 
 # --------------------------------------------------------------------------- merge and counts
@@ -104,7 +103,7 @@ def marginal_spend(spend: DataFrame) -> DataFrame:
     """Spend level and marginal spend per tier and channel on the full tier x channel grid."""
     tiers = spend.select("tier").distinct()
     chans = spend.select("channel").distinct()
-    grid = tiers.crossJoin(bounded_broadcast(chans, SMALL_ROWS))
+    grid = tiers.crossJoin(chans)
     levels = grid.join(spend.select("tier", "channel", "spend"), ["tier", "channel"], "left")
     w = Window.partitionBy("channel").orderBy("tier")
     level = F.coalesce(F.col("spend"), F.lit(0.0))

@@ -1,4 +1,4 @@
-"""Session-level helpers: where shared outputs live and size-checked broadcasts."""
+"""Session-level helpers: where shared outputs live and how lineage is cut."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,18 +37,6 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/funnelscope/{job}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only when it provably has at most ``max_rows`` rows.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops reading as soon
-    as the bound is exceeded.  Larger inputs are returned unchanged so the
-    planner falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one call's intermediate tables.
 
