@@ -4,7 +4,8 @@ Each of ``TABLES`` hash tables cuts ``FUNCTIONS`` random projections of the unit
 into slots of one width; the slots name a bucket.  A query visits its own bucket and
 the perturbed ones around it in the order of their estimated success, which falls with
 the squared distance from the query's projections to the bucket's slots.  What the tables
-find is merged and ranked by exact cosine.
+find is merged and ranked by exact cosine.  Queries for which this gives too few neighbours,
+such as outliers far from one tight cluster, are compared with every stored vector.
 
 Equal vectors are stored once with their smallest ids, so copies make no bucket hot, and
 large buckets are split into blocks that every probing query visits.  A task returns only
@@ -32,6 +33,7 @@ SIDE = 5
 #: Distinct vectors from which on buckets are split into more blocks.
 BLOCK_ROWS = 100_000
 QUERY_EVERY = 50
+FOUND = "query bigint, key bigint, score double"
 
 
 def projections(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -82,17 +84,21 @@ def _file(blocks: int, probing: bool):
 
 
 def _best_in_bucket(wanted: int):
-    """The ``wanted`` nearest stored vectors of every query in one block of a bucket."""
+    """The ``wanted`` nearest stored vectors of every query in one block of a bucket.
+
+    A vector whose only id is the query's own is no neighbour.
+    """
 
     def run(stored: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         out = {"query": [], "key": [], "score": []}
         if len(stored) and len(queries):
             stored = stored.sort_values("key")
-            vectors, keys = _unit(stored.vector), stored.key.to_numpy()
+            vectors, keys, single = _unit(stored.vector), stored.key.to_numpy(), stored.copies.to_numpy() == 1
             for query, vector in zip(queries["query"], _unit(queries.vector)):
                 score = np.einsum("ij,j->i", vectors, vector)
+                score[single & (keys == query)] = -np.inf
                 least = np.partition(score, -wanted)[-wanted] if len(score) > wanted else -np.inf
-                near = np.flatnonzero(score >= least)
+                near = np.flatnonzero((score >= least) & (score > -np.inf))
                 near = near[np.argsort(-score[near], kind="stable")][:wanted]
                 out["query"] += [query] * len(near)
                 out["key"] += keys[near].tolist()
@@ -108,12 +114,59 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _ranked(asking: DataFrame, found: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best ids for every ``query_id`` of ``asking``, from the vectors found for its ``query``."""
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "key")
+    merged = found.groupBy("query", "key").agg(F.max("score").alias("score"))
+    best = merged.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k + 1)
+    named = best.join(stored.select("key", "ids"), "key").select("query", "score", F.explode("ids").alias("vec_id"))
+    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        asking.join(named, "query")
+        .where("vec_id != query_id")
+        .withColumn("rank", F.row_number().over(ranked))
+        .where(F.col("rank") <= k)
+        .select("query_id", "rank", "vec_id", "score")
+    )
+
+
+def _gridded(stored: DataFrame, queries: DataFrame, stored_blocks: int, query_blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``block`` and ``part``, so that each query meets each stored vector once."""
+
+    def own(column: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(blocks))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
+
+    return (
+        stored.select("*", own("key", stored_blocks).alias("block"), every(query_blocks).alias("part")),
+        queries.select("*", every(stored_blocks).alias("block"), own("query", query_blocks).alias("part")),
+    )
+
+
+def _search_all(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of all stored vectors of the same length for every row of ``queries``."""
+    comparable = stored.join(queries.select("size").distinct(), "size", "left_semi")
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept, asked = _gridded(
+        comparable.select("key", "size", "vector", "copies"),
+        queries.select("query_id", "size", "vector").toDF("query", "size", "vector"),  # columns apart from those of stored
+        max(tasks, 1 + stored.count() // BLOCK_ROWS),
+        1 + queries.count() // BLOCK_ROWS,
+    )
+    cell = ["size", "block", "part"]
+    found = kept.groupBy(*cell).cogroup(asked.groupBy(*cell)).applyInPandas(_best_in_bucket(k + 1), FOUND)
+    return _ranked(queries.select("query_id", F.col("query_id").alias("query")).distinct(), found, stored, k)
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The ``k`` nearest other rows of every query row: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    ``vectors`` has ``vec_id`` and ``embedding``.  Rows without an id and vectors that are null,
-    zero or not finite take no part; vectors of different lengths are never compared.  Rows that
-    repeat an id count once per different vector.  Ties go to the smaller id.
+    A query has fewer only if there are no more to compare it with.  ``vectors`` has ``vec_id``
+    and ``embedding``.  Rows without an id and vectors that are null, zero or not finite take no
+    part; vectors of different lengths are never compared.  Rows that repeat an id count once per
+    different vector.  Ties go to the smaller id.
     """
     good = vectors.where(usable("embedding") & F.col("vec_id").isNotNull())
     good = good.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).distinct()
@@ -124,30 +177,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         .groupBy("vector")
         .agg(F.min("vec_id").alias("key"), F.array_sort(F.collect_list("vec_id")).alias("ids"))
         .withColumn("size", F.size("vector"))
+        .withColumn("copies", F.size("ids"))
     )
-    queries = good.where(is_query).select("vec_id", "vector").join(stored.select("vector", "key", "size"), "vector")
+    queries = good.where(is_query).select(F.col("vec_id").alias("query_id"), "vector")
+    queries = queries.join(stored.select("vector", "key", "size"), "vector")
     asked = queries.select("key", "size", "vector").distinct()
     blocks = 1 + stored.count() // BLOCK_ROWS
     filed = "key bigint, size int, vector array<double>, place int, block bigint"
-    index = stored.select("key", "size", "vector").mapInPandas(_file(blocks, False), filed)
+    index = stored.select("key", "size", "vector", "copies").mapInPandas(_file(blocks, False), filed + ", copies int")
     probes = asked.mapInPandas(_file(blocks, True), filed).withColumnRenamed("key", "query")
     bucket = ["size", "place", "block"]
-    found = index.groupBy(*bucket).cogroup(probes.groupBy(*bucket)).applyInPandas(
-        _best_in_bucket(k + 1), "query bigint, key bigint, score double"
-    )
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "key")
-    merged = found.groupBy("query", "key").agg(F.max("score").alias("score"))
-    best = merged.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k + 1)
-    named = best.join(stored.select("key", "ids"), "key").select("query", "score", F.explode("ids").alias("vec_id"))
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        queries.select(F.col("vec_id").alias("query_id"), F.col("key").alias("query"))
-        .join(named, "query")
-        .where("vec_id != query_id")
-        .withColumn("rank", F.row_number().over(ranked))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    found = index.groupBy(*bucket).cogroup(probes.groupBy(*bucket)).applyInPandas(_best_in_bucket(k + 1), FOUND)
+    near = checkpointed(_ranked(queries.select("query_id", F.col("key").alias("query")), found, stored, k))
+    short = checkpointed(queries.join(near.where(F.col("rank") == k).select("query_id"), "query_id", "left_anti"))
+    if short.isEmpty():
+        return near
+    enough = near.join(short.select("query_id").distinct(), "query_id", "left_anti")
+    return enough.unionByName(_search_all(short, stored, k))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,26 @@ def test_nearest_vectors(spark):
     assert not {400, 401, 402, 403} & set(got)
 
 
+def test_every_query_gets_all_the_neighbours_there_are(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for size in range(10, 18):  # a tight cluster and its opposite; vectors of different lengths never meet
+        centre = rng.normal(size=size)
+        rows += [(100 * size, -centre), *((100 * size + i, centre + 1e-3 * rng.normal(size=size)) for i in range(1, 10))]
+    rows += [(i, rng.normal(size=24)) for i in range(4)] + [(10, np.ones(3))]  # few or no others of their length
+    # one id with more different vectors than neighbours are wanted
+    rows += [(20, np.append(rng.normal(size=5) / 100, 1.0)) for _ in range(8)] + [(21 + i, -np.eye(6)[i]) for i in range(6)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id bigint, embedding array<double>")
+    got = defaultdict(set)
+    for r in nearest.nearest(df, (F.col("vec_id") <= 20) | (F.col("vec_id") % 100 == 0)).collect():
+        got[r.query_id].add(r.vec_id)
+    vectors = dict(rows)
+    for q in range(1000, 1800, 100):
+        assert got[q] == set(sorted(range(q + 1, q + 10), key=lambda i: -vectors[i] @ vectors[q] / np.linalg.norm(vectors[i]))[:5])
+    assert all(got[q] == set(range(4)) - {q} for q in range(4))
+    assert 10 not in got and got[20] and 20 not in got[20]
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.example.com/en/a?x", "https://example.com/en/1", "http://a.net/es/", "http://x.net", "no url", None,
             "http://badexample.com/en/1", "http://a.com#x", "http://b.org/p\n/q"]
