@@ -23,8 +23,7 @@ LISTED = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-MIN_SUPPORT = 0.005
-#: Labelled pages that a rule must rest on, however few there are in all.
+#: Bad pages that a rule must rest on, however many are labelled: most hosts have few pages.
 MIN_PAGES = 20
 MIN_CONFIDENCE = 0.8
 BAD = "label=bad"
@@ -61,7 +60,7 @@ def tokens(host: str, path: str) -> Column:
 
 
 def mine_rules(
-    pages: DataFrame, labels: DataFrame, support: float = MIN_SUPPORT, confidence: float = MIN_CONFIDENCE
+    pages: DataFrame, labels: DataFrame, min_pages: int = MIN_PAGES, confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Token combinations (``antecedent``) that mark bad pages, with ``confidence``.
 
@@ -73,7 +72,8 @@ def mine_rules(
     baskets = labelled.select(
         F.when(bad, F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items")
     )
-    least = min(1.0, max(support, MIN_PAGES / max(1, baskets.count())))
+    # half a page less, as the product with the count is rounded up
+    least = min(1.0, (min_pages - 0.5) / max(1, baskets.count()))
     model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=confidence).fit(baskets)
     return model.associationRules.where(F.array_contains("consequent", BAD)).select("antecedent", "confidence")
 

@@ -149,6 +149,14 @@ def test_mined_rules_block_a_bad_path(spark):
     assert blocked == set(range(0, 200, 4))
 
 
+def test_a_small_bad_host_is_blocked_among_many_labelled_pages(spark):
+    pages = spark.range(8000).selectExpr("id AS page_id", "concat('http://', if(id % 400 = 0, 'casino', 'news'), '.org/', id) AS url")
+    pages = pages.union(spark.createDataFrame([(9000, "http://casino.org/new"), (9001, "http://news.org/new")], pages.schema))
+    labels = spark.range(8000).selectExpr("id AS doc_id", "int(id % 400 != 0) AS quality", "0 AS toxic")
+    blocked = {r.page_id for r in url_rules.judge(pages, labels).where("verdict = 'block'").collect()}
+    assert blocked == {*range(0, 8000, 400), 9000}
+
+
 def test_private_data(spark):
     # Made-up identifiers; the card number is a well-known test number.
     texts = [f"n{i} phone: +1 234 555 {1000 + i} é 😀" for i in range(12)]
