@@ -7,9 +7,9 @@ the squared distance from the query's projections to the bucket's slots.  What t
 find is merged and ranked by exact cosine.  Queries for which this gives too few neighbours,
 such as outliers far from one tight cluster, are compared with every stored vector.
 
-Equal vectors are stored once with their smallest ids, so copies make no bucket hot, and
-large buckets are split into blocks that every probing query visits.  A task returns only
-its best neighbours per query, never candidate pairs.
+Equal vectors are stored once with their smallest ids, so copies make no bucket hot.  The
+stored vectors and the queries of a bucket are split into blocks, and every pair of blocks is
+a group of its own.  A task returns only its best neighbours per query, never candidate pairs.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ SLOT = 1.0
 PROBES = 24
 #: Slots on either side of zero; unit vectors hardly ever project further, and then use the last.
 SIDE = 5
-#: Distinct vectors from which on buckets are split into more blocks.
+#: Distinct vectors, stored or asked for, from which on buckets are split into more blocks.
 BLOCK_ROWS = 100_000
 QUERY_EVERY = 50
 FOUND = "query bigint, key bigint, score double"
@@ -64,7 +64,7 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return stacked / largest / np.linalg.norm(stacked / largest, axis=1, keepdims=True)
 
 
-def _file(blocks: int, probing: bool):
+def _file(probing: bool):
     """Rows of ``key``, ``size``, ``vector`` under every bucket that they are stored in or probe."""
 
     def run(parts):
@@ -74,11 +74,8 @@ def _file(blocks: int, probing: bool):
                 for table in range(TABLES):
                     projected = projections(unit, table)
                     found = probed_buckets(projected) if probing else own_buckets(projected)[:, None]
-                    times = found.shape[1] * (blocks if probing else 1)
-                    filed = rows.loc[rows.index.repeat(times)].assign(place=table * (2 * SIDE) ** FUNCTIONS)
-                    filed["place"] += np.repeat(found.ravel(), blocks if probing else 1)
-                    filed["block"] = np.tile(np.arange(blocks), len(rows) * found.shape[1]) if probing else rows.key.to_numpy() % blocks
-                    yield filed
+                    filed = rows.loc[rows.index.repeat(found.shape[1])]
+                    yield filed.assign(place=table * (2 * SIDE) ** FUNCTIONS + found.ravel())
 
     return run
 
@@ -180,13 +177,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         .withColumn("copies", F.size("ids"))
     )
     queries = good.where(is_query).select(F.col("vec_id").alias("query_id"), "vector")
-    queries = queries.join(stored.select("vector", "key", "size"), "vector")
+    queries = checkpointed(queries.join(stored.select("vector", "key", "size"), "vector"))
     asked = queries.select("key", "size", "vector").distinct()
-    blocks = 1 + stored.count() // BLOCK_ROWS
-    filed = "key bigint, size int, vector array<double>, place int, block bigint"
-    index = stored.select("key", "size", "vector", "copies").mapInPandas(_file(blocks, False), filed + ", copies int")
-    probes = asked.mapInPandas(_file(blocks, True), filed).withColumnRenamed("key", "query")
-    bucket = ["size", "place", "block"]
+    filed = "key bigint, size int, vector array<double>, place int"
+    index, probes = _gridded(
+        stored.select("key", "size", "vector", "copies").mapInPandas(_file(False), filed + ", copies int"),
+        asked.mapInPandas(_file(True), filed).withColumnRenamed("key", "query"),
+        1 + stored.count() // BLOCK_ROWS,
+        1 + queries.count() // BLOCK_ROWS,
+    )
+    bucket = ["size", "place", "block", "part"]
     found = index.groupBy(*bucket).cogroup(probes.groupBy(*bucket)).applyInPandas(_best_in_bucket(k + 1), FOUND)
     near = checkpointed(_ranked(queries.select("query_id", F.col("key").alias("query")), found, stored, k))
     short = checkpointed(queries.join(near.where(F.col("rank") == k).select("query_id"), "query_id", "left_anti"))

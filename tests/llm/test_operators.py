@@ -127,6 +127,30 @@ def test_every_query_gets_all_the_neighbours_there_are(spark):
     assert 10 not in got and got[20] and 20 not in got[20]
 
 
+def test_queries_of_one_bucket_are_split(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 60)
+    compare = nearest._best_in_bucket
+
+    def bounded(wanted):
+        run = compare(wanted)
+
+        def checked(stored, queries):
+            assert max(len(stored), len(queries)) <= 100
+            return run(stored, queries)
+
+        return checked
+
+    monkeypatch.setattr(nearest, "_best_in_bucket", bounded)
+    cluster = 1 + 1e-3 * np.random.default_rng(5).normal(size=(200, 8))
+    df = spark.createDataFrame([(50 * i, v.tolist()) for i, v in enumerate(cluster)], "vec_id bigint, embedding array<double>")
+    got = defaultdict(set)
+    for r in nearest.nearest(df, F.lit(True)).collect():
+        got[r.query_id].add(r.vec_id)
+    unit = cluster / np.linalg.norm(cluster, axis=1, keepdims=True)
+    score = unit @ unit.T - 3 * np.eye(200)
+    assert got == {50 * i: {50 * int(j) for j in np.argsort(-score[i])[:5]} for i in range(200)}
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.example.com/en/a?x", "https://example.com/en/1", "http://a.net/es/", "http://x.net", "no url", None,
             "http://badexample.com/en/1", "http://a.com#x", "http://b.org/p\n/q"]
