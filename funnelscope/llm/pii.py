@@ -53,7 +53,7 @@ def matches(text: Column, pattern: str) -> Column:
     def step(state: Column, x: Column) -> Column:
         at = state.end + F.length(x["0"])
         end = at + F.length(x["1"])
-        before = F.lower(F.regexp_extract(F.substring(x["0"], -60, 60), r"(\S+)\s*$", 1))
+        before = F.coalesce(F.try_element_at(F.array_remove(F.split(F.lower(x["0"]), r"\s+"), ""), F.lit(-1)), F.lit(""))
         span = F.struct(at.alias("at"), end.alias("end"), x["1"].alias("value"), before.alias("before"))
         return F.struct(end.alias("end"), F.concat(state.spans, F.array(span)).alias("spans"))
 
@@ -139,8 +139,10 @@ def _discovered(docs: DataFrame, located: DataFrame) -> DataFrame:
     # patterns: words before enough different seeds, with all their occurrences in the corpus
     supported = checkpointed(
         graph.where("kind_no is not null")
+        .select("before", "kind_no", "value")
+        .distinct()
         .groupBy("before", "kind_no")
-        .agg(F.approx_count_distinct("value").alias("n"))
+        .agg(F.count("*").alias("n"))
         .where(F.col("n") >= SUPPORT)
         .groupBy("before")
         .agg(F.max_by("kind_no", "n").alias("pattern_kind"))

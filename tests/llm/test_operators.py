@@ -195,6 +195,15 @@ def test_private_data(spark):
     assert pii.redact(df.limit(0)).count() == 0
 
 
+def test_the_word_before_wide_padding_counts(spark):
+    # Made-up numbers in an aligned table, and after a word longer than the padding.
+    words = ["phone:" + " " * 80, "contact-" + "x" * 80 + " "]
+    texts = [f"{w}+1 234 555 {1000 + i}" for w in words for i in range(pii.SUPPORT)] + [f"{w}555-12345" for w in words]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in pii.redact(df).collect()}
+    assert [got[len(texts) - 2], got[len(texts) - 1]] == [f"{w}[phone]" for w in words]
+
+
 def test_line_quality(spark):
     good = "The quick brown fox jumps over the lazy dog.\nIt rained all day, so we stayed in."
     bad = "Buy*** now%%% buy*** now%%% buy$$$\nspam spam spam spam spam spam"
