@@ -9,7 +9,7 @@ many texts go through these steps side by side in NumPy.  Pieces of more than
 ranks in a heap instead and give the same ids.
 
 Encoding needs no shuffle: every task reads the vocabulary once and remembers the
-pieces it has seen, up to a fixed number of them.
+pieces it has seen, up to a fixed number of bytes.
 """
 
 from __future__ import annotations
@@ -28,13 +28,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Regex, pre_tokenizers
 
 from funnelscope.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
 SHORT_PIECE = 200
-#: Chunks of text whose ids a Python worker remembers before it starts anew.
-REMEMBERED = 700_000
+#: Bytes of text chunks and their ids that a Python worker remembers before it starts anew.
+REMEMBERED_BYTES = 140_000_000
 #: Characters whose new pieces are encoded together.
 PORTION = 1_000_000
 
@@ -46,6 +47,35 @@ PIECE = regex.compile(
 WIDE_GAP = re.compile(r"\s\s")
 
 
+@lru_cache(maxsize=1)
+def reclassed_characters() -> tuple[regex.Pattern, dict[int, str]]:
+    """Characters that the ``tokenizers`` library classes as letters, digits or marks otherwise than ``regex``.
+
+    Their Unicode versions differ.  Returns a pattern that finds such characters, and for each
+    a plain character of the class that the library gives it.
+    """
+    points = np.delete(np.arange(0x110000, dtype=np.uint32), np.arange(0xD800, 0xE000))
+    characters = points.tobytes().decode("utf-32-le")
+    theirs, ours = np.zeros((2, len(points)), np.uint8)
+    for mark, kind in enumerate("LN", 1):
+        only = pre_tokenizers.Split(Regex(f"[^\\p{{{kind}}}]+"), "removed")
+        for _, (start, end) in only.pre_tokenize_str(characters):
+            theirs[start:end] = mark
+        for run in regex.finditer(f"\\p{{{kind}}}+", characters):
+            ours[slice(*run.span())] = mark
+    changed = {int(points[at]): "¤a1"[theirs[at]] for at in np.flatnonzero(theirs != ours)}
+    return regex.compile(f"[{''.join(map(chr, changed))}]" if changed else "(?!)"), changed
+
+
+def split_pieces(text: str) -> list[str]:
+    """The pieces of a text, as the ``tokenizers`` library cuts it."""
+    if not text.isascii():
+        newer, plain = reclassed_characters()
+        if newer.search(text):
+            return [text[m.start() : m.end()] for m in PIECE.finditer(text.translate(plain))]
+    return PIECE.findall(text)
+
+
 def printable_bytes() -> dict[str, int]:
     """The character that stands for each byte in a vocabulary file.
 
@@ -88,6 +118,7 @@ class ByteBpe:
         self.pairs, self.pair_ranks = np.array(known, np.int64).reshape(-1, 2).T.copy()
         self.merged = np.array(self.merged, np.int32)
         self.chunks: dict[str, bytes] = {}
+        self.chunk_bytes = 0
 
     def encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
         """Ids of every piece; pieces of about equal length are merged side by side."""
@@ -166,13 +197,15 @@ class ByteBpe:
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode every chunk that is not remembered yet."""
-        if len(self.chunks) > REMEMBERED:
+        if self.chunk_bytes > REMEMBERED_BYTES:
             self.chunks.clear()
-        cut = {c: PIECE.findall(c if c[:1] == "\n" else " " + c) for c in chunks.difference(self.chunks)}
+            self.chunk_bytes = 0
+        cut = {c: split_pieces(c if c[:1] == "\n" else " " + c) for c in chunks.difference(self.chunks)}
         pieces = list(set().union(*cut.values()))
         ids = dict(zip(pieces, map(np.ndarray.tobytes, self.encode_pieces([p.encode() for p in pieces]))))
         for chunk, found in cut.items():
-            self.chunks[chunk] = b"".join(map(ids.__getitem__, found))
+            packed = self.chunks[chunk] = b"".join(map(ids.__getitem__, found))
+            self.chunk_bytes += 150 + 4 * len(chunk) + len(packed)
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of texts without special tokens.
@@ -182,7 +215,7 @@ class ByteBpe:
         line break; the space itself is left out of the chunk.
         """
         wide = [bool(WIDE_GAP.search(t)) for t in texts]
-        pieces = [PIECE.findall(t if w else t.partition(" ")[0].partition("\n")[0]) for t, w in zip(texts, wide)]
+        pieces = [split_pieces(t if w else t.partition(" ")[0].partition("\n")[0]) for t, w in zip(texts, wide)]
         once = list(set().union(*pieces))
         ids = dict(zip(once, map(np.ndarray.tobytes, self.encode_pieces([p.encode() for p in once]))))
         chunks = [[] if w else t.replace("\n", " \n").split(" ")[1:] for t, w in zip(texts, wide)]

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
+from funnelscope.llm.bpe import portions
 from funnelscope.sources.tables import table_path
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -40,9 +41,9 @@ NEVER = np.iinfo(np.int32).max
 #: Words of more symbols are merged one pair at a time, from a heap of ranks.
 LONG_WORD = 2_000
 #: Bytes of words and ids that a Python worker remembers before it starts anew.
-REMEMBERED_BYTES = 200_000_000
+REMEMBERED_BYTES = 60_000_000
 #: Characters of text whose words are looked up together.
-PORTION = 1_000_000
+PORTION = 250_000
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -311,7 +312,7 @@ def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "piece_ids
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_vocabulary(path)
         for batch in batches:
-            found = model.encode(batch.column(text).to_pylist())
+            found = [ids for texts in portions(batch.column(text)) for ids in model.encode(texts)]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             values = np.concatenate(found) if found else np.empty(0, np.int32)
             column = pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
