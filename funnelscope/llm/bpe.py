@@ -43,35 +43,38 @@ PORTION = 1_000_000
 PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+#: Unicode classes that the split tells apart, and a plain character of each.
+KINDS = {"L": "a", "N": "1"}
 #: Neighbouring white space, which may form one piece.
 WIDE_GAP = re.compile(r"\s\s")
 
 
 @lru_cache(maxsize=1)
-def reclassed_characters() -> tuple[regex.Pattern, dict[int, str]]:
+def reclassed_characters() -> tuple[frozenset[str], dict[int, str]]:
     """Characters that the ``tokenizers`` library classes as letters, digits or marks otherwise than ``regex``.
 
-    Their Unicode versions differ.  Returns a pattern that finds such characters, and for each
-    a plain character of the class that the library gives it.
+    Their Unicode versions differ.  Returns these characters, and for each code point a plain
+    character of the class that the library gives it.
     """
-    points = np.delete(np.arange(0x110000, dtype=np.uint32), np.arange(0xD800, 0xE000))
-    characters = points.tobytes().decode("utf-32-le")
-    theirs, ours = np.zeros((2, len(points)), np.uint8)
-    for mark, kind in enumerate("LN", 1):
-        only = pre_tokenizers.Split(Regex(f"[^\\p{{{kind}}}]+"), "removed")
-        for _, (start, end) in only.pre_tokenize_str(characters):
-            theirs[start:end] = mark
-        for run in regex.finditer(f"\\p{{{kind}}}+", characters):
-            ours[slice(*run.span())] = mark
-    changed = {int(points[at]): "¤a1"[theirs[at]] for at in np.flatnonzero(theirs != ours)}
-    return regex.compile(f"[{''.join(map(chr, changed))}]" if changed else "(?!)"), changed
+    only = {plain: pre_tokenizers.Split(Regex(f"[^\\p{{{kind}}}]+"), "removed") for kind, plain in KINDS.items()}
+    changed = {}
+    for start in (s for s in range(0, 0x110000, 0x800) if not 0xD800 <= s < 0xE000):
+        characters = "".join(map(chr, range(start, start + 0x800)))
+        theirs, ours = ["¤"] * 0x800, ["¤"] * 0x800
+        for kind, plain in KINDS.items():
+            for _, (first, end) in only[plain].pre_tokenize_str(characters):
+                theirs[first:end] = plain * (end - first)
+            for run in regex.finditer(f"\\p{{{kind}}}+", characters):
+                ours[slice(*run.span())] = plain * len(run[0])
+        changed |= {start + at: plain for at, plain in enumerate(theirs) if plain != ours[at]}
+    return frozenset(map(chr, changed)), changed
 
 
 def split_pieces(text: str) -> list[str]:
     """The pieces of a text, as the ``tokenizers`` library cuts it."""
     if not text.isascii():
         newer, plain = reclassed_characters()
-        if newer.search(text):
+        if not newer.isdisjoint(text):
             return [text[m.start() : m.end()] for m in PIECE.finditer(text.translate(plain))]
     return PIECE.findall(text)
 
