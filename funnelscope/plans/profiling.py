@@ -3,10 +3,8 @@
 Many columns are profiled in one pass each: wide aggregates for per-column
 statistics, and an unpivot to (column, value) followed by one grouped
 aggregate for frequencies, retention rates and box statistics -- never a job
-per column.  Exact quartiles use Spark's ``percentile``, whose buffer holds each
-distinct value once with its count (subscriber columns have few distinct
-values); ``eda_quantiles_approx`` is the fixed-memory alternative for very large
-continuous columns.
+per column.  Exact quartiles bracket their ranks and sort only the brackets;
+``eda_quantiles_approx`` reads a sketch in one pass.
 """
 
 from __future__ import annotations
@@ -25,6 +23,7 @@ from pyspark.sql import types as T
 from funnelscope.functions.columns import keyed_uniform, safe_div
 from funnelscope.operators.encoding import Encoded, encode_subscribers
 from funnelscope.operators.moments import correlations
+from funnelscope.operators.quantiles import exact_quantiles
 from funnelscope.session import job_dir
 from funnelscope.sources.sinks import write_table
 from funnelscope.sources.tables import read_table
@@ -49,6 +48,7 @@ LEVEL_ATTRIBUTES = (
     "num_ideal_streaming_services",
 )
 BOX_COLUMNS = ("age", "monthly_price", "discount_price", "join_fee", "payment_period")
+QUARTILES = [0.25, 0.5, 0.75]
 AGE_LIMIT = 100.0
 HIST_BINS = 20
 DENSITY_POINTS = 200
@@ -83,14 +83,14 @@ def describe(subscribers: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, linear-interpolated quartiles and max per numeric column."""
     cols = _numeric_columns(subscribers)
     long = _long(subscribers, cols).where(F.col("value").isNotNull())
-    return long.groupBy("column_name").agg(
+    moments = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max("value").alias("max"),
-    ).select(
+    )
+    return moments.join(exact_quantiles(long, QUARTILES), "column_name").select(
         "column_name", "count", "mean", "std", "min",
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
     )
@@ -268,9 +268,7 @@ def density(subscribers: DataFrame, column: str = "age", points: int = DENSITY_P
 def box_stats(subscribers: DataFrame, columns=BOX_COLUMNS) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and outlier counts."""
     values = _kept_values(subscribers, list(columns))
-    q = values.groupBy("column_name").agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
-    ).select(
+    q = exact_quantiles(values, QUARTILES).select(
         "column_name",
         F.col("q")[0].alias("q1"),
         F.col("q")[1].alias("median"),
