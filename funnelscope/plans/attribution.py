@@ -588,6 +588,24 @@ def path_length_mix(paths: DataFrame) -> DataFrame:
     return counted.withColumn("conversion_rate", F.col("conversions") / F.col("journeys"))
 
 
+def tier_journey_mix(paths: DataFrame, spend: DataFrame) -> DataFrame:
+    """Journeys, touches and conversion rate per spend tier, beside the tier's total spend."""
+    mix = paths.groupBy("tier").agg(
+        F.count(F.lit(1)).alias("journeys"),
+        F.sum("n_touches").cast("bigint").alias("touches"),
+        F.count_if("converted").alias("conversions"),
+    )
+    return mix.join(spend.groupBy("tier").agg(F.sum("spend").alias("spend")), "tier", "left").select(
+        "tier",
+        "journeys",
+        "touches",
+        (F.col("touches") / F.col("journeys")).alias("touches_per_journey"),
+        "conversions",
+        (F.col("conversions") / F.col("journeys")).alias("conversion_rate"),
+        "spend",
+    )
+
+
 def source_agreement(subscribers: DataFrame) -> DataFrame:
     """How often each tracked channel meets each surveyed one, against chance.
 
@@ -618,5 +636,9 @@ def attr_path_length_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return path_length_mix(_paths(spark, data_dir))
 
 
+def attr_tier_journey_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tier_journey_mix(_paths(spark, data_dir), _spend(spark, data_dir))
+
+
 def attr_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_agreement(read_table(spark, data_dir, "subscribers"))

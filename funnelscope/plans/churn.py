@@ -14,6 +14,8 @@ revenue at every grid point -- one pass for 100 scenarios.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -479,18 +481,26 @@ def gini(scored: DataFrame) -> DataFrame:
     )
 
 
-def _month(c: str) -> Column:
-    """First day of the month of a ``yyyy-MM-dd`` date, alone or followed by a time."""
+def _day(c: str) -> Column:
+    """The day of a ``yyyy-MM-dd`` date, alone or followed by a time."""
     timed = F.col(c).rlike(r"^\S{10}( ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?$")
-    return F.when(timed, F.trunc(strict_date(F.substring(c, 1, 10)), "month"))
+    return F.when(timed, strict_date(F.substring(c, 1, 10)))
 
 
-def membership_months(subscribers: DataFrame) -> DataFrame:
-    """``cohort``, ``left_in`` (null while subscribed) and ``reason`` to leave a subscriber out."""
+def _month(c: str) -> Column:
+    return F.trunc(_day(c), "month")
+
+
+def membership(subscribers: DataFrame, date: Callable[[str], Column] = _month, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``cohort``, ``left_in`` (null while subscribed) and ``reason`` to leave a subscriber out.
+
+    ``date`` reads a date column by month or by day; columns to ``keep`` come first.
+    """
     active = F.coalesce("current_sub_TF", F.lit(False))
     months = subscribers.select(
-        _month("account_creation_date").alias("cohort"),
-        F.when(~active, _month("cancel_date")).alias("left_in"),
+        *keep,
+        date("account_creation_date").alias("cohort"),
+        F.when(~active, date("cancel_date")).alias("left_in"),
         active.alias("active"),
         F.col("cancel_date").isNull().alias("no_cancel_date"),
     )
@@ -500,7 +510,11 @@ def membership_months(subscribers: DataFrame) -> DataFrame:
         .when(~F.col("active") & F.col("left_in").isNull(), "bad_cancel_date")
         .when(F.col("left_in") < F.col("cohort"), "left_before_joining")
     )
-    return months.select("cohort", "left_in", reason.alias("reason"))
+    return months.select(*keep, "cohort", "left_in", reason.alias("reason"))
+
+
+def membership_months(subscribers: DataFrame) -> DataFrame:
+    return membership(subscribers)
 
 
 def cohort_retention(months: DataFrame) -> DataFrame:
@@ -530,6 +544,45 @@ def churn_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     return gini(_run(spark, data_dir).scores)
 
 
+def tier_stays(subscribers: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Days that subscribers with a spend tier stayed, or have stayed so far, and why some are left out."""
+    known = membership(subscribers, _day, ("subid",)).join(tiers.select("subid", "tier").distinct(), "subid")
+    last = known.where("reason is null").agg(F.max(F.greatest("cohort", "left_in")).alias("last"))  # one row
+    return known.crossJoin(F.broadcast(last)).select(
+        "tier",
+        F.date_diff(F.coalesce("left_in", "last"), "cohort").alias("day"),
+        F.col("left_in").isNotNull().alias("left"),
+        "reason",
+    )
+
+
+def survival(stays: DataFrame) -> DataFrame:
+    """Share of each tier's subscribers who stay beyond each day on which someone left.
+
+    Subscribers who have not left count as at risk for as long as they have been observed.
+    Stays are reduced to one row per tier and length first.
+    """
+    lengths = stays.where("reason is null").groupBy("tier", "day").agg(
+        F.count("*").alias("n"), F.count_if("left").alias("n_left")
+    )
+    later = Window.partitionBy("tier").orderBy(F.col("day").desc())  # one row per day
+    so_far = Window.partitionBy("tier").orderBy("day")
+    risk = lengths.withColumn("at_risk", F.sum("n").over(later)).where("n_left > 0")
+    stayed = F.col("at_risk") - F.col("n_left")
+    curve = risk.withColumn("survival", F.product(stayed / F.col("at_risk")).over(so_far))
+    variance = F.sum(safe_div(F.col("n_left"), F.col("at_risk") * stayed)).over(so_far)
+    error = F.when(F.col("survival") == 0, F.lit(0.0)).otherwise(F.col("survival") * F.sqrt(variance))
+    return curve.select("tier", "day", "at_risk", "n_left", "survival", error.alias("std_err"))
+
+
+def tier_survival(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Survival per spend tier; writes ``left_out``, the subscribers not counted by reason."""
+    stays = tier_stays(read_table(spark, data_dir, "subscribers"), read_table(spark, data_dir, "subscriber_tiers"))
+    left_out = stays.where("reason is not null").groupBy("reason").agg(F.count("*").alias("subscribers"))
+    write_table(left_out, f"{output_dir or job_dir(spark, 'tier_survival')}/left_out")
+    return survival(stays)
+
+
 def subscriber_cohort_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
