@@ -3,8 +3,9 @@
 Listed rules name a host and a path; a rule fits its host, all subdomains and every
 path that starts with its own, and the longest fitting rule decides.  URLs that no
 listed rule fits are judged by association rules: FP-growth finds combinations of URL
-tokens that come with bad labels often and reliably enough.  Rules are filed under one
-of their tokens, so that a page meets only rules with which it shares that token.
+tokens that come with bad labels often and reliably enough.  Tokens that always come
+together count as one.  Rules are filed under their rarest token, so that a page meets only
+rules with which it shares that one.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelscope.session import checkpointed
 from funnelscope.sources.tables import table_path
 
 #: Host and path as one string, and what follows from a match.
@@ -26,7 +28,6 @@ LISTED = (
 #: Bad pages that a rule must rest on, however many are labelled: most hosts have few pages.
 MIN_PAGES = 20
 MIN_CONFIDENCE = 0.8
-BAD = "label=bad"
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -59,31 +60,73 @@ def tokens(host: str, path: str) -> Column:
     return F.array_distinct(F.concat(marked(host, r"\.", "h:"), marked(path, "/", "p:")))
 
 
+def token_groups(labelled: DataFrame) -> DataFrame:
+    """``token``, its ``group`` and the number of labelled ``pages`` that hold it.
+
+    Tokens that are on exactly the same labelled pages form one group.  To the labels they
+    say the same, and apart from each other they would double the combinations every time.
+    """
+    page = F.xxhash64("page_id", "tokens")
+    held = labelled.select(F.explode("tokens").alias("token"), page.alias("page"))
+    marks = held.groupBy("token").agg(
+        F.count("*").alias("pages"), F.bit_xor("page").alias("x"), F.bit_xor(F.xxhash64("page")).alias("y")
+    )
+    return marks.select("token", F.concat_ws(":", "pages", "x", "y").alias("group"), "pages")
+
+
+def grouped(pages: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pages`` with the ``groups`` of their tokens; pages without a known token are left out."""
+    held = pages.withColumn("row", F.monotonically_increasing_id()).select("page_id", "row", F.explode("tokens").alias("token"))
+    return held.join(groups, "token").groupBy("row").agg(
+        F.first("page_id").alias("page_id"), F.collect_set("group").alias("groups")
+    )
+
+
 def mine_rules(
-    pages: DataFrame, labels: DataFrame, min_pages: int = MIN_PAGES, confidence: float = MIN_CONFIDENCE
+    labelled: DataFrame, groups: DataFrame, min_pages: int = MIN_PAGES, confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """Token combinations (``antecedent``) that mark bad pages, with ``confidence``.
+    """Combinations of token groups (``antecedent``) that mark bad pages, with ``confidence``.
 
-    ``pages`` has ``page_id`` and ``tokens``.  A page is bad if its label says low quality or
-    toxic.  Without labelled pages there are no rules.
+    ``labelled`` has ``page_id``, ``tokens`` and ``bad``.  Combinations are mined from bad pages
+    alone; then all labelled pages tell how reliable each is.  Without bad pages there are
+    no rules.  A rule's ``token_group`` is the rarest of its groups.
     """
-    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    labelled = pages.join(labels.withColumnRenamed("doc_id", "page_id"), "page_id")
-    baskets = labelled.select(
-        F.when(bad, F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items")
-    )
+    baskets = grouped(labelled.where("bad"), groups).select("groups").persist()
     # half a page less, as the product with the count is rounded up
     least = min(1.0, (min_pages - 0.5) / max(1, baskets.count()))
-    model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=confidence).fit(baskets)
-    return model.associationRules.where(F.array_contains("consequent", BAD)).select("antecedent", "confidence")
+    frequent = FPGrowth(itemsCol="groups", minSupport=least).fit(baskets).freqItemsets
+    # a group's name starts with its number of pages
+    rarest = F.array_min(F.transform("items", lambda g: F.struct(F.substring_index(g, ":", 1).cast("bigint").alias("n"), g.alias("g"))))
+    filed = checkpointed(frequent.select(F.col("items").alias("antecedent"), rarest["g"].alias("token_group"), "freq"))
+    baskets.unpersist()
+    met = _holding(grouped(labelled, groups), filed).groupBy("antecedent").agg(F.count("*").alias("pages"))
+    sure = F.col("freq") / F.col("pages")
+    return filed.join(met, "antecedent").select("antecedent", "token_group", sure.alias("confidence")).where(F.col("confidence") >= confidence)
+
+
+def _holding(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """``page_id`` and ``antecedent`` for every rule whose groups a page all has.
+
+    Pages meet only the rules that are filed under one of their groups.
+    """
+    postings = pages.select("page_id", "groups", F.explode("groups").alias("token_group"))
+    whole = F.size(F.array_intersect("groups", "antecedent")) == F.size("antecedent")
+    return postings.join(rules.select("antecedent", "token_group"), "token_group").where(whole).select("page_id", "antecedent")
+
 
+def mined_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``page_id`` of the pages that a mined rule blocks.
 
-def matched(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """``page_id`` of the pages that hold all tokens of a rule."""
-    filed = rules.select("antecedent", F.array_min("antecedent").alias("token"))
-    postings = pages.select("page_id", "tokens", F.explode("tokens").alias("token"))
-    whole = F.size(F.array_intersect("tokens", "antecedent")) == F.size("antecedent")
-    return postings.join(filed, "token").where(whole).select("page_id").distinct()
+    A page is bad if its label says low quality or toxic.
+    """
+    bad = F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False))
+    labelled = checkpointed(
+        pages.join(labels.withColumnRenamed("doc_id", "page_id"), "page_id").select("page_id", "tokens", bad.alias("bad"))
+    )
+    groups = checkpointed(token_groups(labelled))
+    rules = checkpointed(mine_rules(labelled, groups))
+    useful = groups.join(rules.select(F.explode("antecedent").alias("group")).distinct(), "group", "left_semi")
+    return _holding(grouped(pages, useful), rules).select("page_id").distinct()
 
 
 def judge(pages: DataFrame, labels: DataFrame, rules=LISTED) -> DataFrame:
@@ -96,7 +139,7 @@ def judge(pages: DataFrame, labels: DataFrame, rules=LISTED) -> DataFrame:
     rule, verdict = listed_rule("host", "path", rules)
     ruled = parted.select("*", rule.alias("rule"), verdict.alias("listed"))
     bags = parted.select("page_id", tokens("host", "path").alias("tokens"))
-    mined = matched(bags, mine_rules(bags, labels)).withColumn("mined", F.lit("block"))
+    mined = mined_pages(bags, labels).withColumn("mined", F.lit("block"))
     return ruled.join(mined, "page_id", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("listed", "mined", F.lit("allow")).alias("verdict")
     )
