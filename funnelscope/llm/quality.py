@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelscope.llm.columns import free_name
 from funnelscope.sources.tables import table_path
 
 TRAINING_DOCUMENTS = 4_000
@@ -173,8 +174,8 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray] |
     return fit([np.frombuffer(x, np.float32).reshape(-1, 3 * OWN_FEATURES + 1) for _, x in rows], good)
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray] | float) -> DataFrame:
-    """``docs`` with ``score``, 0 to 1, replacing a column of that name; empty texts get one too."""
+def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray] | float, column: str = "score") -> DataFrame:
+    """``docs`` with ``column``, 0 to 1, replacing one of that name; empty texts get a score too."""
 
     def of_text(text: str | None) -> float:
         if isinstance(model, float):
@@ -185,17 +186,18 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray] | float) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([of_text(t.as_py()) for t in batch.column("text")], pa.float64())
-            kept = [c for c in batch.schema.names if c != "score"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), found], [*kept, "score"])
+            kept = [c for c in batch.schema.names if c != column]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), found], [*kept, column])
 
-    docs = docs.drop("score")
+    docs = docs.drop(column)
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{kinds}, score double")
+    return docs.mapInArrow(run, f"{kinds}, `{column}` double")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` whose score reaches ``threshold``."""
-    return score(docs, train(docs, labels)).where(F.col("score") >= threshold).select(*docs.columns)
+    """``docs`` whose score reaches ``threshold``, with all their columns."""
+    column = free_name(docs, "score")
+    return score(docs, train(docs, labels), column).where(F.col(column) >= threshold).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

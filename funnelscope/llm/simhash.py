@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from funnelscope.llm.columns import free_name
 from funnelscope.llm.components import components
 from funnelscope.session import checkpointed
 from funnelscope.sources.tables import table_path
@@ -122,9 +123,10 @@ def keep_first_copies(
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    number = free_name(docs, "copy")
     by_id = Window.partitionBy("doc_id").orderBy("text")
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_copy", F.row_number().over(by_id))
-    return kept.where("_copy = 1 or doc_id is null").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").withColumn(number, F.row_number().over(by_id))
+    return kept.where((F.col(number) == 1) | F.col("doc_id").isNull()).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
