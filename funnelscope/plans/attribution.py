@@ -383,8 +383,8 @@ def cac_report(marginal: DataFrame, tiers: list[int]) -> DataFrame:
     return piv.select(*cols)
 
 
-def budget_allocation(marginal: DataFrame, budget: float = BUDGET) -> DataFrame:
-    """Spend ``budget`` on the cheapest tier steps of each model.
+def affordable_steps(marginal: DataFrame, budget: float = BUDGET) -> DataFrame:
+    """The cheapest tier steps of each model that ``budget`` pays for.
 
     A step is a (channel, tier) with positive marginal spend.  Within a channel
     steps go in tier order and stop before the first one that adds no
@@ -407,10 +407,14 @@ def budget_allocation(marginal: DataFrame, budget: float = BUDGET) -> DataFrame:
         .orderBy("cost", "channel", "tier")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    taken = costed.withColumn("running", F.sum("marginal_spend").over(w_model)).where(
+    return costed.withColumn("running", F.sum("marginal_spend").over(w_model)).where(
         F.col("running") <= F.lit(float(budget))
     )
-    return taken.groupBy("model", "channel").agg(
+
+
+def budget_allocation(marginal: DataFrame, budget: float = BUDGET) -> DataFrame:
+    """Spend and expected conversions per channel of the steps that ``budget`` pays for."""
+    return affordable_steps(marginal, budget).groupBy("model", "channel").agg(
         F.sum("marginal_spend").alias("spend"),
         F.sum("marginal_conversions").alias("conversions"),
     )

@@ -481,14 +481,14 @@ def gini(scored: DataFrame) -> DataFrame:
     )
 
 
-def _day(c: str) -> Column:
+def valid_day(c: str) -> Column:
     """The day of a ``yyyy-MM-dd`` date, alone or followed by a time."""
     timed = F.col(c).rlike(r"^\S{10}( ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?$")
     return F.when(timed, strict_date(F.substring(c, 1, 10)))
 
 
 def _month(c: str) -> Column:
-    return F.trunc(_day(c), "month")
+    return F.trunc(valid_day(c), "month")
 
 
 def membership(subscribers: DataFrame, date: Callable[[str], Column] = _month, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -546,7 +546,7 @@ def churn_gini(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_stays(subscribers: DataFrame, tiers: DataFrame) -> DataFrame:
     """Days that subscribers with a spend tier stayed, or have stayed so far, and why some are left out."""
-    known = membership(subscribers, _day, ("subid",)).join(tiers.select("subid", "tier").distinct(), "subid")
+    known = membership(subscribers, valid_day, ("subid",)).join(tiers.select("subid", "tier").distinct(), "subid")
     last = known.where("reason is null").agg(F.max(F.greatest("cohort", "left_in")).alias("last"))  # one row
     return known.crossJoin(F.broadcast(last)).select(
         "tier",

@@ -232,6 +232,40 @@ def subscriber_cluster_means(encoded: Encoded, result: clustering.KMeansResult)
     return long.select("cluster", "subscribers", "p.feature", "p.mean")
 
 
+def channel_mix(subscribers: DataFrame, labels: DataFrame) -> DataFrame:
+    """Subscribers per segment and acquisition channel, and how many of them stay.
+
+    ``ratio`` compares the channel's share of the segment with its share of all labelled
+    subscribers.
+    """
+    counts = (
+        subscribers.where("attribution_technical is not null")
+        .select("subid", "age", "current_sub_TF", F.col("attribution_technical").alias("channel"))
+        .join(labels, "subid")
+        .groupBy("cluster", "channel")
+        .agg(
+            F.count("*").alias("subscribers"),
+            F.avg("age").alias("mean_age"),
+            F.count_if("current_sub_TF").alias("n_current"),
+        )
+    )
+
+    def total(*by: str) -> Column:
+        return F.sum("subscribers").over(Window.partitionBy(*by))  # one row per segment and channel
+
+    share = F.col("subscribers") / total("cluster")
+    return counts.select(
+        "cluster",
+        "channel",
+        "subscribers",
+        share.alias("cluster_share"),
+        (share / (total("channel") / total())).alias("ratio"),
+        "mean_age",
+        "n_current",
+        (F.col("n_current") / F.col("subscribers")).alias("retention"),
+    )
+
+
 # --------------------------------------------------------------------------- table entry points
 
 def _written_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -309,6 +343,11 @@ def seg_kmeans_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels
 
 
+def channel_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which channels bring which subscriber segments, and who stays."""
+    return channel_mix(read_table(spark, data_dir, "subscribers"), seg_kmeans_subscribers(spark, data_dir))
+
+
 def basket_segmentation_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = K
 ) -> DataFrame:

@@ -211,3 +211,15 @@ def test_later_tickets_go_to_stored_centres(spark, small_dir, out_dir):
     early = ~labels.scored.to_numpy()
     means = np.array([x[early & (labels.cluster == i)].mean(axis=0) for i in range(3)])
     assert np.allclose(means, centres, atol=1e-6)
+
+
+def test_channels_of_segments_by_hand(spark):
+    subscribers = [(1, 20.0, True, "a"), (2, 30.0, False, "a"), (3, 40.0, True, "b"), (4, 50.0, True, "a"), (5, 1.0, True, None), (6, 1.0, True, "a")]
+    subscribers = spark.createDataFrame(subscribers, "subid bigint, age double, current_sub_TF boolean, attribution_technical string")
+    labels = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 1), (5, 1)], "subid bigint, cluster int")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in S.channel_mix(subscribers, labels).collect()}
+    assert got == {
+        (0, "a"): pytest.approx((2, 2 / 3, (2 / 3) / (3 / 4), 25.0, 1, 0.5)),
+        (0, "b"): pytest.approx((1, 1 / 3, (1 / 3) / (1 / 4), 40.0, 1, 1.0)),
+        (1, "a"): pytest.approx((1, 1.0, 4 / 3, 50.0, 1, 1.0)),
+    }
