@@ -10,9 +10,12 @@ so the suffix array is sparse:
 2. Those suffixes, with the bytes before them, are range-partitioned by their leading
    bytes between sampled splitters.  Suffixes that begin with the same run always share
    a bucket, so none has to be compared across a boundary.
-3. Each bucket is sorted by multikey quicksort, eight bytes at a time, and only suffixes
-   that share their whole run with a neighbour are compared: for every distance before
-   the anchor, the strings of ``WIDTH`` bytes that occur twice are marked.
+3. Each bucket is put in suffix order by multikey quicksort, eight bytes at a time, and the
+   bytes before the anchors in an order of their own.  How many bytes neighbours share in
+   both orders tells which strings of ``WIDTH`` bytes around the anchors are equal.
+
+Contexts that a task meets more than once are settled there: their spans are known to
+repeat, and one of them goes on, so periodic texts and common passages stay small.
 
 Texts are identified by hash and length; copies of a text are handled as one text that
 is known to repeat.
@@ -34,8 +37,10 @@ WIDTH = 200
 GRAM = 64
 #: Bytes around an anchor's run that a string of WIDTH bytes can take in.
 REACH = WIDTH - GRAM
+#: Bytes before and after an anchor that its strings of WIDTH bytes can hold.
+CONTEXT = WIDTH + REACH
 BLOCK = 1 << 16
-#: Suffixes compared at once; a larger group of equal runs is taken whole.
+#: Suffixes compared at once; a larger group of equal leading bytes is taken whole.
 BUCKET_ROWS = 20_000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -59,9 +64,9 @@ def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(x[: len(x) - width + reach], x[width - reach :]) if width > reach else x
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions and hashes of the anchor runs of a text's bytes, block by block."""
-    found = []
+    seen = np.empty(0, np.int64)
     for start in range(0, len(data) - WIDTH + 1, BLOCK):
         part = _VALUES[data[start : start + BLOCK + WIDTH - 1]]
         sums = np.concatenate([[np.uint64(0)], np.cumsum(part * _UP[: len(part)], dtype=np.uint64)])
@@ -72,12 +77,10 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # the largest minimum of the strings around a run is its own hash where it is an anchor
         edge = np.zeros(REACH, np.uint64)
         best = _slide(np.concatenate([edge, smallest, edge]), REACH + 1, np.maximum)
-        at = np.flatnonzero(best == runs)
-        found.append((at + start, runs[at]))
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    at, first = np.unique(np.concatenate([a for a, _ in found]), return_index=True)
-    return at, np.concatenate([h for _, h in found])[first]
+        found = np.flatnonzero(best == runs)
+        new = found[~np.isin(found + start, seen)]
+        yield new + start, runs[new]
+        seen = found[found >= BLOCK] + start  # the next block can find these again
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -95,92 +98,123 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _run_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: its distinct anchor hashes and how often each occurs in it."""
+    """Anchor hashes of every text and how often each occurs, counted per block."""
     for batch in batches:
-        for row, text in enumerate(batch.column("text")):
-            runs, times = np.unique(anchors(_bytes(text.as_py()))[1], return_counts=True)
-            if len(runs):
-                key = np.full(len(runs), batch.column("key")[row].as_py(), np.int64)
-                columns = [pa.array(key), pa.array(runs.view(np.int64)), pa.array(np.minimum(times, 2).astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "run", "times"])
-
-
-SUFFIX = "key bigint, at bigint, low int, high int, sure boolean, lead binary, around binary, start bigint, stop bigint"
-_SUFFIX = pa.schema([
-    ("key", pa.int64()), ("at", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("sure", pa.bool_()),
-    ("lead", pa.binary()), ("around", pa.binary()), ("start", pa.int64()), ("stop", pa.int64()),
-])
-
-
-def _suffixes_of(key: int, text: str, repeated: np.ndarray, copies: int) -> pa.RecordBatch:
-    """Suffixes of one text at anchors that repeat, and the spans already known to repeat."""
-    data = _bytes(text)
-    at, runs = anchors(data)
-    at = at[np.isin(runs, repeated)]
-    padded = np.concatenate([np.zeros(REACH, np.uint8), data, np.zeros(REACH, np.uint8)])
-    around = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, GRAM + 2 * REACH)[at])
-    low, high = np.maximum(0, at + WIDTH - len(data)), np.minimum(REACH, at)
-    # periodic texts hold one context many times: a single copy of it is compared further
-    whole = around.view(f"V{around.shape[1]}").ravel()
-    _, first, which, times = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
-    inner = (low == 0) & (high == REACH)
-    sure = (times[which] > 1) & inner & inner[first][which] if copies < 2 else np.ones(len(at), bool)
-    known = merge_spans(at[sure] - high[sure], at[sure] - low[sure] + WIDTH)
-    sent = ~sure
-    sent[first] = True
-    rows, spans = np.flatnonzero(sent), len(known[0])
-    n, none = len(rows), [None] * spans
-    around = [x.tobytes() for x in around[rows]]
-    return pa.RecordBatch.from_pydict(
-        {
-            "key": [key] * (n + spans),
-            "at": [*at[rows].tolist(), *none],
-            "low": [*low[rows].tolist(), *none],
-            "high": [*high[rows].tolist(), *none],
-            "sure": [*sure[rows].tolist(), *none],
-            "lead": [*(x[REACH : REACH + 16] for x in around), *(int(s).to_bytes(16, "little") for s in known[0])],
-            "around": [*around, *none],
-            "start": [*[None] * n, *known[0].tolist()],
-            "stop": [*[None] * n, *known[1].tolist()],
-        },
-        _SUFFIX,
-    )
+        found = []
+        for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
+            for _, runs in anchors(_bytes(text.as_py())):
+                runs, times = np.unique(runs, return_counts=True)
+                found.append((np.full(len(runs), key, np.int64), runs.view(np.int64), times))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["key", "run", "times"])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffix rows of every text; neighbouring rows of one text are taken together."""
-    held, copies = None, 0
+SUFFIX = "key bigint, at bigint, low bigint, high bigint, lead binary, around binary, start bigint, stop bigint"
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    """Rows of bytes as an Arrow column."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def _suffix_rows(rows: int, **columns: pa.Array) -> pa.RecordBatch:
+    kinds = dict(c.split() for c in SUFFIX.split(", "))
+    empty = {name: pa.nulls(rows, pa.int64() if kind == "bigint" else pa.binary()) for name, kind in kinds.items()}
+    return pa.RecordBatch.from_pydict(empty | columns)
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, np.ndarray, bool]]:
+    """Key, text and repeated runs of every different text, and whether it has copies."""
+    held, copied = None, False
     for batch in batches:
         for key, text, runs in zip(*(batch.column(c) for c in ("key", "text", "runs"))):
             if held and held[0] == key.as_py():
-                copies += 1
+                copied = True
                 continue
             if held:
-                yield _suffixes_of(*held, copies)
-            held = key.as_py(), text.as_py(), runs.values.to_numpy().view(np.uint64)
-            copies = 1
+                yield *held, copied
+            held, copied = (key.as_py(), text.as_py(), runs.values.to_numpy().view(np.uint64)), False
     if held:
-        yield _suffixes_of(*held, copies)
+        yield *held, copied
 
 
-def multikey_groups(words: np.ndarray) -> np.ndarray:
-    """Sort rows by their words, first word first; returns group numbers of equal rows, -1 for unique ones.
+def _settled(key: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray, sure: np.ndarray, around: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Spans of the contexts that occur more than once here, and the suffixes to compare further.
 
-    As in multikey quicksort, each step sorts by one word only, and only rows that are
-    still tied go on to the next.
+    Contexts cut off by an end of their text are never settled.
     """
-    group = np.zeros(len(words), np.int64)
-    tied = np.arange(len(words))
+    inner = np.flatnonzero((low == 0) & (high == REACH))
+    sent = np.ones(len(at), bool)
+    if len(inner):
+        context = np.ascontiguousarray(around[inner])
+        # in periodic texts neighbours are equal: only the first of them is sorted
+        new = np.concatenate([[True], (context[1:] != context[:-1]).any(axis=1)])
+        first = np.flatnonzero(new)
+        _, chosen, which = np.unique(context[first].view(f"V{CONTEXT}").ravel(), return_index=True, return_inverse=True)
+        group = which[np.cumsum(new) - 1]
+        sure[inner] |= np.bincount(group)[group] > 1
+        sent[inner] = False
+        sent[inner[first[chosen]]] = True
+    names, start, stop = key[sure], (at - high)[sure], (at - low)[sure] + WIDTH
+    if len(names):  # both ends grow within a text
+        begins = np.concatenate([[True], (names[1:] != names[:-1]) | (start[1:] > stop[:-1])])
+        names, start, stop = names[begins], start[begins], stop[np.concatenate([begins[1:], [True]])]
+        spread = _binary(np.ascontiguousarray(names).view(np.uint8).reshape(-1, 8))
+        yield _suffix_rows(len(names), key=pa.array(names), lead=spread, start=pa.array(start), stop=pa.array(stop))
+    around = around[sent]
+    numbers = {name: pa.array(x[sent]) for name, x in (("key", key), ("at", at), ("low", low), ("high", high))}
+    yield _suffix_rows(len(around), **numbers, lead=_binary(around[:, REACH : REACH + 16]), around=_binary(around))
+
+
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Suffixes at the anchors that repeat, with the bytes around them, and spans known to repeat."""
+    held, rows = [], 0
+    for key, text, repeated, copied in _texts(batches):
+        data = _bytes(text)
+        edge = np.zeros(REACH, np.uint8)
+        windows = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, data, edge]), CONTEXT)
+        for at, runs in anchors(data):
+            at = at[np.isin(runs, repeated)]
+            low, high = np.maximum(0, at + WIDTH - len(data)), np.minimum(REACH, at)
+            held.append((np.full(len(at), key, np.int64), at, low, high, np.full(len(at), copied), windows[at]))
+            rows += len(at)
+            if rows >= BLOCK:
+                yield from _settled(*map(np.concatenate, zip(*held)))
+                held, rows = [], 0
+    if held:
+        yield from _settled(*map(np.concatenate, zip(*held)))
+
+
+def multikey_order(rows: np.ndarray) -> np.ndarray:
+    """The order of equally long rows of bytes, by multikey quicksort on eight bytes at a time.
+
+    Each step sorts by one word only, and only rows that are still tied go on to the next.
+    """
+    words = np.ascontiguousarray(rows).view(">u8")
+    place, tied = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for column in range(words.shape[1]):
-        order = np.lexsort((words[tied, column], group[tied]))
-        tied = tied[order]
-        word, old = words[tied, column], group[tied]
-        new = np.concatenate([[True], (word[1:] != word[:-1]) | (old[1:] != old[:-1])]) if len(tied) else np.zeros(0, bool)
-        number = np.cumsum(new)
-        alone = np.bincount(number, minlength=1)[number] == 1
-        group[tied] = np.where(alone, -1, number)
-        tied = tied[~alone]
-    return group
+        if not len(tied):
+            break
+        word = words[tied, column].astype(np.uint64)
+        order = np.lexsort((word, place[tied]))
+        tied, word = tied[order], word[order]
+        old, index = place[tied], np.arange(len(tied))
+        moved = np.concatenate([[True], old[1:] != old[:-1]])
+        new = moved | np.concatenate([[True], word[1:] != word[:-1]])
+        place[tied] = old + np.maximum.accumulate(index * new) - np.maximum.accumulate(index * moved)
+        tied = tied[~(new & np.concatenate([new[1:], [True]]))]
+    return np.argsort(place, kind="stable")
+
+
+def shared_bytes(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """How many leading bytes each row shares with the one before it in ``order``; 0 for the first."""
+    shared = np.zeros(len(order), np.int64)
+    for at in range(1, len(order), BLOCK):
+        here = order[at : at + BLOCK]
+        differ = rows[here] != rows[order[at - 1 : at - 1 + len(here)]]
+        shared[at : at + BLOCK] = np.where(differ.any(axis=1), differ.argmax(axis=1), rows.shape[1])
+    return shared
 
 
 def repeated_reach(around: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,21 +222,32 @@ def repeated_reach(around: np.ndarray, low: np.ndarray, high: np.ndarray) -> tup
 
     ``around`` has a row of bytes per anchor; distances outside ``low`` to ``high`` leave the
     text.  Anchors without a repeated string get a largest distance of -1.
+
+    A string that starts ``d`` bytes before its anchor equals another if both share ``d``
+    bytes before and ``WIDTH - d`` bytes from the anchor on.  Rows that share so many bytes
+    lie next to each other in the order of those bytes.
     """
-    columns = np.ascontiguousarray(around.T)
     least, most = np.full(len(around), WIDTH), np.full(len(around), -1)
-    base, top = np.uint64(_BASE), _UP[WIDTH - 1]
-    value = np.zeros(len(around), np.uint64)
-    for column in columns[REACH : REACH + WIDTH][::-1]:
-        value = value * base + _VALUES[column]
+    sides = []
+    for rows in (around[:, REACH:], around[:, REACH - 1 :: -1]):
+        order = multikey_order(rows)
+        shared = shared_bytes(rows, order)
+        longest = np.zeros(len(rows), np.int64)
+        longest[order] = np.maximum(shared, np.append(shared[1:], 0))
+        sides.append((order, shared, longest))
+    (onward, shared_on, longest_on), (back, shared_back, longest_back) = sides
+    low, high = np.maximum(low, WIDTH - longest_on), np.minimum(high, longest_back)
+    number_on, number_back = np.zeros(len(around), np.int64), np.zeros(len(around), np.int64)
     for distance in range(REACH + 1):
-        if distance:
-            left = REACH - distance
-            value = (value - _VALUES[columns[left + WIDTH]] * top) * base + _VALUES[columns[left]]
-        inside = np.flatnonzero((low <= distance) & (distance <= high))
-        order = inside[np.argsort(value[inside])]
-        same = np.flatnonzero(value[order[1:]] == value[order[:-1]])
-        twice = np.concatenate([order[same], order[same + 1]])
+        open_ = np.flatnonzero((low <= distance) & (distance <= high))
+        if len(open_) < 2:
+            continue
+        number_on[onward] = np.cumsum(shared_on < WIDTH - distance)
+        number_back[back] = np.cumsum(shared_back < distance)
+        string = number_on[open_] * (len(around) + 1) + number_back[open_]
+        order = np.argsort(string)
+        same = np.flatnonzero(string[order[1:]] == string[order[:-1]])
+        twice = open_[np.concatenate([order[same], order[same + 1]])]
         least[twice] = np.minimum(least[twice], distance)
         most[twice] = distance
     return least, most
@@ -210,15 +255,12 @@ def repeated_reach(around: np.ndarray, low: np.ndarray, high: np.ndarray) -> tup
 
 def _compare(table: pa.Table) -> pa.RecordBatch:
     """Repeated spans among whole groups of suffixes with equal leading bytes."""
-    around = np.frombuffer(b"".join(table.column("around").to_pylist()), np.uint8).reshape(-1, GRAM + 2 * REACH)
+    around = np.frombuffer(b"".join(table.column("around").to_pylist()), np.uint8).reshape(-1, CONTEXT)
     key, at, low, high = (table.column(c).to_numpy() for c in ("key", "at", "low", "high"))
-    run = np.ascontiguousarray(around[:, REACH : REACH + GRAM]).view(">u8")
-    shared = np.flatnonzero(multikey_groups(run.astype(np.uint64)) >= 0)
-    least, most = repeated_reach(around[shared], low[shared], high[shared])
-    hit = shared[most >= 0]
-    least, most = least[most >= 0], most[most >= 0]
-    columns = [key[hit], at[hit] - most, at[hit] - least + WIDTH]
-    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["key", "start", "stop"])
+    least, most = repeated_reach(around, low, high)
+    hit = most >= 0
+    columns = [key[hit], (at - most)[hit], (at - least)[hit] + WIDTH]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "start", "stop"])
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,7 +289,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``doc_id``, ``key`` and ``text``, a row per document.
     """
-    runs = texts.select("key", "text").mapInArrow(_run_hashes, "key bigint, run bigint, times int")
+    runs = texts.select("key", "text").mapInArrow(_run_hashes, "key bigint, run bigint, times bigint")
     again = runs.groupBy("run").agg(F.sum("times").alias("n")).where("n > 1").select("run")
     wanted = runs.join(again, "run", "left_semi").groupBy("key").agg(F.collect_set("run").alias("runs"))
     suffixes = texts.join(wanted, "key").mapInArrow(_suffixes, SUFFIX)
