@@ -1,8 +1,9 @@
-"""Names for helper columns."""
+"""Names for helper columns, and rows told apart by id and text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def free_name(df: DataFrame, stem: str) -> str:
@@ -11,3 +12,15 @@ def free_name(df: DataFrame, stem: str) -> str:
     while stem.lower() in taken:
         stem += "_"
     return stem
+
+
+def row_identity() -> Column:
+    """What tells documents apart: the id and a hash of the text.  Rows without an id sort last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+
+
+def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose identity is a ``doc_id`` of ``gone``; all columns are kept."""
+    whole = docs.select(F.struct(*docs.columns).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("hash"))
+    return whole.join(gone.select("doc_id.*").distinct(), same, "left_anti").select("row.*")

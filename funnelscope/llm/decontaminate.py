@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelscope.llm.columns import row_identity, without_rows
 from funnelscope.sources.tables import table_path
 
 WINDOW_WORDS = 10
@@ -112,12 +113,9 @@ def contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` without those that hold a benchmark window.
-
-    Rows that repeat a contaminated ``doc_id`` go with it; rows without an id stay.
-    """
-    hit = contamination(docs, benchmark, window_words).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without those that hold a benchmark window; each row is judged by its own text."""
+    found = contamination(docs.select(row_identity().alias("doc_id"), "text"), benchmark, window_words)
+    return without_rows(docs, found.where("n_hit > 0"))
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

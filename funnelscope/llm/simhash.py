@@ -22,11 +22,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from funnelscope.llm.columns import free_name
+from funnelscope.llm.columns import free_name, row_identity, without_rows
 from funnelscope.llm.components import components
 from funnelscope.session import checkpointed
 from funnelscope.sources.tables import table_path
@@ -118,15 +118,13 @@ def keep_first_copies(
 ) -> DataFrame:
     """``docs`` with one row per component, that of the smallest ``doc_id``.
 
-    Of rows that repeat this id the one with the smallest text stays.  Rows without an
-    id cannot be told apart by it and all stay.
+    Rows without an id come last, and of rows that share an id but not the text only the
+    copies go.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    number = free_name(docs, "copy")
-    by_id = Window.partitionBy("doc_id").orderBy("text")
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn(number, F.row_number().over(by_id))
-    return kept.where((F.col(number) == 1) | F.col("doc_id").isNull()).select(*docs.columns)
+    groups = near_duplicates(docs.select(row_identity().alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = without_rows(docs, groups.where("doc_id != component_id"))
+    text_hash = free_name(docs, "text_hash")
+    return kept.withColumn(text_hash, F.xxhash64("text")).dropDuplicates(["doc_id", text_hash]).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
