@@ -25,7 +25,11 @@ from funnelscope.llm.columns import free_name
 from funnelscope.sources.tables import table_path
 
 TRAINING_DOCUMENTS = 4_000
-STEPS = 120
+#: Weight of the squared weights against the mean log likelihood of a line.
+PENALTY = 1e-5
+#: The fit ends when no slope is steeper than this.
+FLAT = 1e-7
+MOST_STEPS = 100
 THRESHOLD = 0.3
 
 _CAPITALS, _DIGITS = ascii_uppercase.encode(), digits.encode()
@@ -95,10 +99,11 @@ def chain_expectations(
     return 1 / (1 + np.exp(np.clip(odds[..., 0] - odds[..., 1], -60, 60))), counted
 
 
-def fit(features: list[np.ndarray], labels: list[int], steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the line features and of the transitions, by gradient ascent.
+def fit(features: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the line features and of the transitions that make the labels likeliest.
 
-    Chains of about equal length are worked on together.
+    Newton's method on the penalised likelihood, which has one maximum; a step is halved until
+    the slope falls.  Chains of about equal length are worked on together.
     """
     sizes = np.array([len(x) for x in features])
     groups = []
@@ -108,24 +113,29 @@ def fit(features: list[np.ndarray], labels: list[int], steps: int = STEPS) -> tu
         for row, i in enumerate(chosen):
             x[row, : sizes[i]] = features[i]
         groups.append((x, sizes[chosen], np.array([labels[i] for i in chosen])))
-    weights, transitions = np.zeros(features[0].shape[1]), np.zeros((2, 2))
-    first, second = (np.zeros(len(weights) + 4) for _ in range(2))
-    total = sizes.sum()
-    for step in range(1, steps + 1):
-        slope, moves = np.zeros_like(weights), np.zeros((2, 2))
+
+    def slope(model: np.ndarray) -> np.ndarray:
+        weights, transitions = model[:-4], model[-4:].reshape(2, 2)
+        lines, moves = np.zeros_like(weights), np.zeros((2, 2))
         for x, n, good in groups:
             p, expected = chain_expectations(x @ weights, n, transitions)
             inside = np.arange(x.shape[1]) < n[:, None]
-            slope += np.einsum("dtf,dt->f", x, (good[:, None] - p) * inside)
+            lines += np.einsum("dtf,dt->f", x, (good[:, None] - p) * inside)
             moves -= expected
             np.add.at(moves, (good, good), n - 1)
-        gradient = np.concatenate([slope, moves.ravel()]) / total
-        gradient -= 1e-4 * np.concatenate([weights, transitions.ravel()])
-        first = 0.9 * first + 0.1 * gradient
-        second = 0.99 * second + 0.01 * gradient**2
-        move = 0.3 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-        weights, transitions = weights + move[:-4], transitions + move[-4:].reshape(2, 2)
-    return weights, transitions
+        return np.concatenate([lines, moves.ravel()]) / sizes.sum() - PENALTY * model
+
+    model = np.zeros(features[0].shape[1] + 4)
+    now, small = slope(model), 1e-5
+    for _ in range(MOST_STEPS):
+        if np.abs(now).max() < FLAT:
+            return model[:-4], model[-4:].reshape(2, 2)
+        curvature = np.array([slope(model + small * axis) - now for axis in np.eye(len(model))]) / small
+        move = -np.linalg.solve((curvature + curvature.T) / 2, now)
+        while np.linalg.norm(after := slope(model + move)) >= np.linalg.norm(now) and np.abs(move).max() > FLAT:
+            move /= 2
+        model, now = model + move, after
+    raise RuntimeError(f"the quality model did not settle in {MOST_STEPS} steps")
 
 
 def chain_score(evidence: list[float], sizes: np.ndarray, transitions: np.ndarray) -> float:
