@@ -5,8 +5,8 @@ same text or another.  Sorting a suffix for every byte would move each text 200
 so the suffix array is sparse:
 
 1. Every string of ``WIDTH`` bytes has an anchor, its ``GRAM``-byte run with the
-   smallest hash.  Equal strings have equal anchors at equal distances, so only
-   suffixes at anchors whose run occurs again can matter.
+   smallest hash, and of equal ones the first.  Equal strings have equal anchors at equal
+   distances, so only suffixes at anchors whose run occurs again can matter.
 2. Those suffixes, with the bytes before them, are range-partitioned by their leading
    bytes between sampled splitters.  Suffixes that begin with the same run always share
    a bucket, so none has to be compared across a boundary.
@@ -142,29 +142,37 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, np.nda
 def _settled(key: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray, sure: np.ndarray, around: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Spans of the contexts that occur more than once here, and the suffixes to compare further.
 
-    Contexts cut off by an end of their text are never settled.
+    A context is what the strings of an anchor hold; the bytes outside are blanked.
     """
-    inner = np.flatnonzero((low == 0) & (high == REACH))
-    sent = np.ones(len(at), bool)
-    if len(inner):
-        context = np.ascontiguousarray(around[inner])
-        # in periodic texts neighbours are equal: only the first of them is sorted
-        new = np.concatenate([[True], (context[1:] != context[:-1]).any(axis=1)])
-        first = np.flatnonzero(new)
-        _, chosen, which = np.unique(context[first].view(f"V{CONTEXT}").ravel(), return_index=True, return_inverse=True)
-        group = which[np.cumsum(new) - 1]
-        sure[inner] |= np.bincount(group)[group] > 1
-        sent[inner] = False
-        sent[inner[first[chosen]]] = True
-    names, start, stop = key[sure], (at - high)[sure], (at - low)[sure] + WIDTH
-    if len(names):  # both ends grow within a text
-        begins = np.concatenate([[True], (names[1:] != names[:-1]) | (start[1:] > stop[:-1])])
-        names, start, stop = names[begins], start[begins], stop[np.concatenate([begins[1:], [True]])]
-        spread = _binary(np.ascontiguousarray(names).view(np.uint8).reshape(-1, 8))
+    place = np.arange(CONTEXT)
+    around[(place < REACH - high[:, None]) | (place >= REACH + WIDTH - low[:, None])] = 0
+    context = np.column_stack([around, low.astype(np.uint8), high.astype(np.uint8)])
+    # in periodic texts neighbours are equal: only the first of them is sorted
+    new = np.concatenate([[True], (context[1:] != context[:-1]).any(axis=1)])
+    first = np.flatnonzero(new)
+    _, chosen, which = np.unique(context[first].view(f"V{context.shape[1]}").ravel(), return_index=True, return_inverse=True)
+    group = which[np.cumsum(new) - 1]
+    sure = sure | (np.bincount(group)[group] > 1)
+    if sure.any():
+        # texts lie far apart on one line, so their spans merge together
+        text = np.cumsum(np.concatenate([[False], key[1:] != key[:-1]])) << 40
+        start, stop = merge_spans((text + at - high)[sure], (text + at - low)[sure] + WIDTH)
+        names = key[np.searchsorted(text, start >> 40 << 40)]
+        spread = _binary(names.view(np.uint8).reshape(-1, 8))
+        start, stop = start & (1 << 40) - 1, stop & (1 << 40) - 1
         yield _suffix_rows(len(names), key=pa.array(names), lead=spread, start=pa.array(start), stop=pa.array(stop))
-    around = around[sent]
+    sent = np.sort(first[chosen])
     numbers = {name: pa.array(x[sent]) for name, x in (("key", key), ("at", at), ("low", low), ("high", high))}
-    yield _suffix_rows(len(around), **numbers, lead=_binary(around[:, REACH : REACH + 16]), around=_binary(around))
+    yield _suffix_rows(len(sent), **numbers, lead=_binary(around[sent, REACH : REACH + 16]), around=_binary(around[sent]))
+
+
+def _since_equal(at: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """How far before each anchor the last one with an equal run lies."""
+    order = np.lexsort((at, runs))
+    since = np.full(len(at), WIDTH)
+    again = np.flatnonzero(runs[order[1:]] == runs[order[:-1]])
+    since[order[again + 1]] = at[order[again + 1]] - at[order[again]]
+    return since
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,14 +183,17 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edge = np.zeros(REACH, np.uint8)
         windows = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, data, edge]), CONTEXT)
         for at, runs in anchors(data):
-            at = at[np.isin(runs, repeated)]
-            low, high = np.maximum(0, at + WIDTH - len(data)), np.minimum(REACH, at)
+            low = np.maximum(0, at + WIDTH - len(data))
+            # strings that also hold the equal run before belong to that one
+            high = np.minimum(np.minimum(REACH, at), _since_equal(at, runs) - 1)
+            wanted = np.isin(runs, repeated) & (low <= high)
+            at, low, high = at[wanted], low[wanted], high[wanted]
             held.append((np.full(len(at), key, np.int64), at, low, high, np.full(len(at), copied), windows[at]))
             rows += len(at)
             if rows >= BLOCK:
                 yield from _settled(*map(np.concatenate, zip(*held)))
                 held, rows = [], 0
-    if held:
+    if rows:
         yield from _settled(*map(np.concatenate, zip(*held)))
 
 

@@ -34,6 +34,7 @@ def test_passages_cut_in_every_way(spark, monkeypatch, portion):
     for _ in range(60):
         a, n = random.integers(0, 500), random.integers(150, 420)
         texts.append(passages(random, random.integers(0, 300)) + common[a : a + n] + passages(random, random.integers(0, 300)))
+        texts.append(passages(random, random.integers(0, 250)) + "say it. " * random.integers(5, 60) + passages(random, random.integers(0, 250)))
     monkeypatch.setattr(repeats, "BUCKET_ROWS", portion)
     got = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5))
     assert [bytes(r.kept) for r in got.orderBy("doc_id").collect()] == brute_force(texts)
