@@ -223,3 +223,18 @@ def test_channels_of_segments_by_hand(spark):
         (0, "b"): pytest.approx((1, 1 / 3, (1 / 3) / (1 / 4), 40.0, 1, 1.0)),
         (1, "a"): pytest.approx((1, 1.0, 4 / 3, 50.0, 1, 1.0)),
     }
+
+
+def test_starts_share_their_passes_over_the_rows(spark):
+    df = _blobs(spark)
+    spark.sparkContext.setJobGroup("elbow-passes", "")
+    clustering.elbow(df, ["a", "b", "c"], ks=range(2, 7), starts=10)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # 50 fits that each read the rows on their own would take several jobs apiece
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("elbow-passes")) < 50
+
+
+def test_kmeans_refuses_missing_features(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (None, 1.0), (3.0, 0.0)], "a double, b double")
+    with pytest.raises(Exception, match="value for every feature"):
+        clustering.fit_kmeans(df, ["a", "b"], 2, starts=1)
