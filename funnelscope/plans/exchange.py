@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,8 @@ from funnelscope.sources.sinks import write_table
 from funnelscope.sources.tables import SCHEMAS, table_path, table_schema
 
 TABLES = ("journeys", *SCHEMAS)
+#: Groups of rows that are compared by their fingerprints first.
+GROUPS = 1_000
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -36,10 +38,27 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     return names.join(counted, "column_name", "left").select("table_name", "column_name", "rows", "nulls", "distinct_values").fillna(0)
 
 
+def fingerprint_parts(columns: list[str]) -> list[Column]:
+    """Four numbers of 32 bits that stand for a row; equal rows have equal ones."""
+    nulls = [F.isnull(c) for c in columns]  # hashes skip nulls
+    hashes = [F.xxhash64(F.lit(salt), *columns, *nulls) for salt in (1, 2)]
+    return [part for h in hashes for part in (F.shiftrightunsigned(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+
+
 def differences(source: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Rows that occur more often on one side, with ``surplus``: source rows less loaded rows."""
+    """Rows that occur more often on one side, with ``surplus``: source rows less loaded rows.
+
+    Rows are dealt into ``GROUPS`` by content.  Only groups whose summed fingerprints of 128 bits
+    differ between the sides are compared row by row, so equal tables are never shuffled.
+    """
     both = source.withColumn("surplus", F.lit(1)).union(loaded.withColumn("surplus", F.lit(-1)))
-    return both.groupBy(*source.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+    parts = fingerprint_parts(source.columns)
+    group = parts[0] % GROUPS
+    sums = both.groupBy(group.alias("group")).agg(
+        F.sum("surplus").alias("rows"), *[F.sum(F.col("surplus") * p).alias(f"part{i}") for i, p in enumerate(parts)]
+    )
+    unequal = [r.group for r in sums.where(" or ".join(f"{c} != 0" for c in sums.columns[1:])).collect()]
+    return both.where(group.isin(unequal)).groupBy(*source.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
 
 
 def csv_exchange_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

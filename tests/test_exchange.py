@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelscope.plans import exchange
@@ -44,3 +45,23 @@ def test_exchange_of_all_tables(spark, odd_dir, out_dir):
     assert profile.count() == profile.select("table_name", "column_name").distinct().count()
     for name in exchange.TABLES:
         assert spark.read.parquet(f"{out_dir}/differences/{name}").count() == 0
+
+
+def test_differences_name_only_changed_rows(spark):
+    # made-up rows: a null changes its column, an empty text becomes null, one row is lost
+    same = [(i, str(i), None, -0.0) for i in range(3000)]
+    schema = "n bigint, a string, b string, x double"
+    source = spark.createDataFrame([*same, (1, "v", None, 0.0), (2, "", "w", 0.0), (3, "lost", None, 0.0)], schema)
+    loaded = spark.createDataFrame([*same[::-1], (1, None, "v", 0.0), (2, None, "w", 0.0)], schema)
+    assert {tuple(r) for r in exchange.differences(source, loaded).collect()} == {
+        (1, "v", None, 0.0, 1), (1, None, "v", 0.0, -1), (2, "", "w", 0.0, 1), (2, None, "w", 0.0, -1), (3, "lost", None, 0.0, 1),
+    }
+
+
+def test_equal_tables_are_compared_without_moving_their_rows(spark, out_dir):
+    df = spark.range(20_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    df.write.parquet(f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    found = exchange.differences(rows, rows)
+    assert found.collect() == []
+    assert found.inputFiles() == []
