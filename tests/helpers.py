@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import uuid
 
 import duckdb
 
@@ -70,3 +71,14 @@ def assert_rows_match(spark_df, expected_cols, expected_rows, keys, rel=1e-9, ab
         g = got_map[k]
         for c, a, b in zip(got_cols, g, exp):
             assert _close(a, b, rel, abs_), (k, c, a, b)
+
+
+def jobs_of(spark, action) -> int:
+    """How many Spark jobs ``action`` starts."""
+    group = f"jobs-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, "")
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from funnelscope.operators import clustering, mixture
 from funnelscope.operators.encoding import Encoded, encode_subscribers
 from funnelscope.plans import segmentation as S
+from tests.helpers import jobs_of
 
 LINES = "ticket_id bigint, order_timestamp string, location int, item_name string, item_count int, lat double, long double"
 
@@ -226,12 +227,12 @@ def test_channels_of_segments_by_hand(spark):
 
 
 def test_starts_share_their_passes_over_the_rows(spark):
-    df = _blobs(spark)
-    spark.sparkContext.setJobGroup("elbow-passes", "")
-    clustering.elbow(df, ["a", "b", "c"], ks=range(2, 7), starts=10)
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     # 50 fits that each read the rows on their own would take several jobs apiece
-    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("elbow-passes")) < 50
+    assert jobs_of(spark, lambda: clustering.elbow(_blobs(spark), ["a", "b", "c"], ks=range(2, 7), starts=10)) < 50
+
+
+def test_segments_from_ten_starts_take_few_passes(spark):
+    assert jobs_of(spark, lambda: clustering.fit_kmeans(_blobs(spark), ["a", "b", "c"], 3, starts=10)) < 20
 
 
 def test_kmeans_refuses_missing_features(spark):
