@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelscope.plans import experiments as E
+from funnelscope.sources.tables import SCHEMAS
+from tests.helpers import jobs_of
 
 RAW = "id bigint, date string, Variant string, purchase_TF boolean, logged_at timestamp"
 
@@ -113,3 +115,17 @@ def test_segment_lift_counts_labelled_visitors(spark):
     got = {r.cluster: r for r in E.segment_lift(valid, accounts, labels).collect()}
     assert (got[0].n_a, got[0].n_b, got[0].p_a, got[0].p_b, got[0].lift, got[0].z_score) == (2, 1, 0.5, 1.0, 1.0, 1.0)
     assert (got[1].n_a, got[1].n_b, got[1].p_a, got[1].p_b, got[1].lift, got[1].reject) == (0, 1, None, 1.0, None, None)
+
+
+def test_segment_lift_finds_its_segments_in_few_passes(spark, out_dir):
+    # made-up subscribers, each with one exposure
+    ids = spark.range(60)
+    number = {f.name: (F.col("id") % 7 if f.name != "subid" else F.col("id")).cast(f.dataType) for f in SCHEMAS["subscribers"]}
+    ids.select(*[c.alias(n) for n, c in number.items()]).write.parquet(f"{out_dir}/subscribers.parquet")
+    ids.select(F.col("id").alias("visitor_id"), F.col("id").alias("subid")).write.parquet(f"{out_dir}/visitor_accounts.parquet")
+    ids.selectExpr(
+        "id", "'2020-08-05' AS date", "if(id % 2 = 0, 'A', 'B') AS Variant", "id % 3 = 0 AS purchase_TF", "timestamp'2020-08-05 12:00:00' AS logged_at"
+    ).write.parquet(f"{out_dir}/ab_trial.parquet")
+    found = []
+    assert jobs_of(spark, lambda: found.extend(E.ab_segment_lift(spark, out_dir).collect())) < 40
+    assert (sum(r.n_a for r in found), sum(r.n_b for r in found)) == (30, 30)
