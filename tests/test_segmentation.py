@@ -235,6 +235,29 @@ def test_segments_from_ten_starts_take_few_passes(spark):
     assert jobs_of(spark, lambda: clustering.fit_kmeans(_blobs(spark), ["a", "b", "c"], 3, starts=10)) < 20
 
 
+def test_kmeans_keeps_different_rows_in_little_room(spark, monkeypatch):
+    # 40 flags and one fraction per row, no two rows alike
+    flags = [F.expr(f"shiftright(xxhash64(id), {i}) & 1").cast("double").alias(f"f{i}") for i in range(40)]
+    df = spark.range(20_000).select(*flags, (F.col("id") / 7).alias("f40"))
+    held, moved = [], clustering.moved
+
+    def watched(*args):
+        held.append(sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        return moved(*args)
+
+    monkeypatch.setattr(clustering, "moved", watched)
+    clustering.fit_kmeans(df, df.columns, 2, starts=2)
+    assert 0 < max(held) < 20_000 * 41 * 8 / 3
+
+
+def test_kmeans_weighs_repeated_rows(spark):
+    once = _blobs(spark)
+    often = once.crossJoin(spark.range(clustering.REPEATS + 1)).select("a", "b", "c")
+    one, more = (clustering.fit_kmeans(df, ["a", "b", "c"], 3) for df in (once, often))
+    assert np.allclose(one.centres, more.centres)
+    assert more.cost == pytest.approx(one.cost * (clustering.REPEATS + 1))
+
+
 def test_kmeans_refuses_missing_features(spark):
     df = spark.createDataFrame([(1.0, 2.0), (None, 1.0), (3.0, 0.0)], "a double, b double")
     with pytest.raises(Exception, match="value for every feature"):
