@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,7 +118,7 @@ def test_segment_lift_counts_labelled_visitors(spark):
     assert (got[1].n_a, got[1].n_b, got[1].p_a, got[1].p_b, got[1].lift, got[1].reject) == (0, 1, None, 1.0, None, None)
 
 
-def test_segment_lift_finds_its_segments_in_few_passes(spark, out_dir):
+def _write_segment_tables(spark, out_dir):
     # made-up subscribers, each with one exposure
     ids = spark.range(60)
     number = {f.name: (F.col("id") % 7 if f.name != "subid" else F.col("id")).cast(f.dataType) for f in SCHEMAS["subscribers"]}
@@ -126,6 +127,18 @@ def test_segment_lift_finds_its_segments_in_few_passes(spark, out_dir):
     ids.selectExpr(
         "id", "'2020-08-05' AS date", "if(id % 2 = 0, 'A', 'B') AS Variant", "id % 3 = 0 AS purchase_TF", "timestamp'2020-08-05 12:00:00' AS logged_at"
     ).write.parquet(f"{out_dir}/ab_trial.parquet")
+
+
+def test_segment_lift_finds_its_segments_in_few_passes(spark, out_dir):
+    _write_segment_tables(spark, out_dir)
     found = []
     assert jobs_of(spark, lambda: found.extend(E.ab_segment_lift(spark, out_dir).collect())) < 40
     assert (sum(r.n_a for r in found), sum(r.n_b for r in found)) == (30, 30)
+
+
+def test_segment_lift_writes_no_encoded_subscribers(spark, out_dir):
+    _write_segment_tables(spark, out_dir)
+    shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(shared.glob("rdd-*"))
+    assert E.ab_segment_lift(spark, out_dir).count()
+    assert set(shared.glob("rdd-*")) <= before
