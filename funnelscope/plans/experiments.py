@@ -42,7 +42,8 @@ ROW_KEY = "row_key"
 # --------------------------------------------------------------------------- validation
 
 def _variant(c: Column) -> Column:
-    return F.upper(trim_space(c))
+    # nearly all labels are clean, and trimming costs more than the rest of a row
+    return F.when(c.isin("A", "B"), c).otherwise(F.upper(trim_space(c)))
 
 
 def split_exposures(raw: DataFrame, trial_start: str = TRIAL_START) -> tuple[DataFrame, DataFrame]:
@@ -57,6 +58,8 @@ def split_exposures(raw: DataFrame, trial_start: str = TRIAL_START) -> tuple[Dat
     tagged = raw.withColumns(
         {"_date": strict_date("date"), "_variant": _variant(F.col("Variant"))}
     )
+    # Valid dates sort alike as text, which spares parsing them once more.
+    start = F.lit(trial_start).cast("date").cast("string")
     # NULL variants must land in the quarantine, so the test may not stay NULL.
     good_variant = F.coalesce(F.col("_variant").isin("A", "B"), F.lit(False))
     valid = tagged.where(F.col("_date").isNotNull() & good_variant).select(
@@ -65,7 +68,7 @@ def split_exposures(raw: DataFrame, trial_start: str = TRIAL_START) -> tuple[Dat
         F.col("_variant").alias("variant"),
         F.coalesce(F.col("purchase_TF"), F.lit(False)).alias("purchase"),
         "logged_at",
-        (F.col("_date") >= F.lit(trial_start).cast("date")).alias("in_trial"),
+        (F.col("date") >= start).alias("in_trial"),
         *([ROW_KEY] if ROW_KEY in raw.columns else []),
     )
     reason = F.when(F.col("_date").isNull(), F.lit("bad_date")).otherwise(F.lit("bad_variant"))

@@ -95,3 +95,10 @@ def test_cleaning_and_strict_parsing(spark):
     assert [r["d"] is not None for r in rows] == [True, False, False, False, False]
     assert [r["t"] is not None for r in rows] == [True, True, False, False, False]
     assert rows[1]["t"].microsecond == 123456
+
+
+def test_only_exactly_written_dates_count(spark):
+    # layouts of ten characters or so that a cast alone would take or that resemble a date
+    texts = ["2020-08-01", "0000-01-01", "2020-8-01 ", " 2020-8-01", "2020-08-1 ", "2020-08-1T", "12020-8-01", "2020-8-01T", "2020-08-01\n", "2020-08-01T01", "+2020-08-01", "2020-08", "1900-02-29"]
+    rows = spark.createDataFrame([(t,) for t in texts], "d string").where(strict_date("d").isNotNull()).collect()
+    assert [r.d for r in rows] == ["2020-08-01", "0000-01-01"]

@@ -250,6 +250,37 @@ def test_kmeans_keeps_different_rows_in_little_room(spark, monkeypatch):
     assert 0 < max(held) < 20_000 * 41 * 8 / 3
 
 
+def test_rows_far_from_a_border_keep_their_centre():
+    rng = np.random.default_rng(5)
+    rows, fits, reach = rng.normal(size=(5_000, 3)), [rng.normal(size=(k, 3)) for k in (1, 2, 4)], 0.05
+    near = clustering.near_border(rows, fits, reach)
+    assert 0 < near.mean() < 0.5
+    for centres in fits:
+        step = rng.normal(size=centres.shape)
+        step *= reach / np.sqrt((step**2).sum(axis=1, keepdims=True))
+        before, after = (((rows[:, None] - c) ** 2).sum(axis=2).argmin(axis=1) for c in (centres, centres + step))
+        assert (before == after)[~near].all()
+
+
+def test_kmeans_reads_few_rows_once_centres_hardly_move(spark, monkeypatch):
+    # too many different rows for the first centres to rest on all of them
+    df = spark.range(150_000).select(*[F.randn(i).alias(f"f{i}") for i in range(3)])
+    held, moved = [], clustering.moved
+
+    def watched(*args):
+        held.append(sorted(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        return moved(*args)
+
+    monkeypatch.setattr(clustering, "moved", watched)
+    result = clustering.fit_kmeans(df, df.columns, 2, starts=1)
+    monkeypatch.undo()
+    # the steps after the first read a second, much smaller set of rows
+    assert any(len(sizes) == 2 and sizes[0] < sizes[1] / 3 for sizes in held)
+    x = df.toPandas().to_numpy()
+    label = ((x[:, None] - result.centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose([x[label == i].mean(axis=0) for i in range(2)], result.centres, atol=1e-6)
+
+
 def test_kmeans_weighs_repeated_rows(spark):
     once = _blobs(spark)
     often = once.crossJoin(spark.range(clustering.REPEATS + 1)).select("a", "b", "c")
